@@ -1,0 +1,183 @@
+"""Answer every stored dashboard filter request at once.
+
+A clean line passes a request when its Country is exactly one of the request's
+countries (a NULL list means any country, an empty list none, NULL names match
+nothing) and ``start_date 00:00 <= InvoiceDate <= end_date 00:00`` (UTC).
+
+Plan, built to stay cheap however many lines there are:
+
+1. Pre-aggregate the clean lines into *cells* keyed by (Country, day, whether the
+   time is exactly midnight). The cell count is bounded by countries x days x 2,
+   not by lines, and the partial aggregate runs before the shuffle.
+2. Turn the date range of each request into one row per day it covers (a request
+   ending before it starts covers none), flagging its end day. The range condition
+   becomes an equi-join on (Country, day), or on day alone for requests without a
+   country list; on the end day only midnight cells pass.
+3. Aggregate the joined cells per request (and Country, day or Description).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillroll.functions.dates import is_utc_midnight, utc_date
+from tillroll.functions.money import as_double
+from tillroll.operators.cleaning import CLEAN_LINES_SQL
+
+
+def _cells(clean: DataFrame, *extra: str) -> DataFrame:
+    """Clean lines with a date, summed per (Country, Day, AtMidnight, *extra)."""
+    dated = clean.filter(F.col("InvoiceDate").isNotNull()).select(
+        "Country",
+        utc_date(F.col("InvoiceDate")).alias("Day"),
+        is_utc_midnight(F.col("InvoiceDate")).alias("AtMidnight"),
+        *extra,
+        "Quantity",
+        "TotalAmount",
+    )
+    return dated.groupBy("Country", "Day", "AtMidnight", *extra).agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.sum("Quantity").cast("long").alias("Units"),
+        F.sum("TotalAmount").alias("Amount"),
+    )
+
+
+def request_days(requests: DataFrame) -> DataFrame:
+    """One row per (request, listed country or NULL for any country, covered day)."""
+    covered = F.when(
+        F.col("end_date") >= F.col("start_date"),
+        F.sequence(F.col("start_date"), F.col("end_date"), F.expr("INTERVAL 1 DAY")),
+    )
+    listed = F.array_distinct(F.filter(F.col("countries"), lambda c: c.isNotNull()))
+    base = requests.select(
+        "request_id",
+        F.col("countries").isNull().alias("AnyCountry"),
+        listed.alias("Listed"),
+        "end_date",
+        F.explode(covered).alias("Day"),
+    )
+    any_country = base.filter(F.col("AnyCountry")).select(
+        "request_id", "AnyCountry", F.lit(None).cast("string").alias("Country"), "Day", "end_date"
+    )
+    by_country = base.filter(~F.col("AnyCountry")).select(
+        "request_id", "AnyCountry", F.explode("Listed").alias("Country"), "Day", "end_date"
+    )
+    return any_country.unionByName(by_country).withColumn("EndDay", F.col("Day") == F.col("end_date")).drop(
+        "end_date"
+    )
+
+
+def passing_cells(clean: DataFrame, requests: DataFrame, *extra: str) -> DataFrame:
+    """Cells of clean lines joined to every request they pass, tagged with request_id."""
+    cells = _cells(clean, *extra)
+    days = request_days(requests)
+    listed = days.filter(~F.col("AnyCountry")).join(cells, on=["Country", "Day"], how="inner")
+    unlisted = (
+        days.filter(F.col("AnyCountry")).drop("Country").join(cells, on=["Day"], how="inner")
+    )
+    joined = listed.unionByName(unlisted)
+    return joined.filter(~F.col("EndDay") | F.col("AtMidnight"))
+
+
+def request_summary(clean: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request: filtered line count, units, revenue and first and last sales day."""
+    per_request = passing_cells(clean, requests).groupBy("request_id").agg(
+        F.sum("Lines").alias("FilteredLines"),
+        F.sum("Units").alias("TotalQuantity"),
+        F.sum("Amount").alias("Revenue"),
+        F.min("Day").alias("FirstDay"),
+        F.max("Day").alias("LastDay"),
+    )
+    return requests.select("request_id").join(per_request, on="request_id", how="left").select(
+        "request_id",
+        F.coalesce("FilteredLines", F.lit(0)).cast("long").alias("FilteredLines"),
+        F.coalesce("TotalQuantity", F.lit(0)).cast("long").alias("TotalQuantity"),
+        as_double(F.coalesce("Revenue", F.lit(0))).alias("Revenue"),
+        "FirstDay",
+        "LastDay",
+    )
+
+
+def request_sales_by_country(clean: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request and Country: revenue of the passing lines; descending within a request."""
+    return (
+        passing_cells(clean, requests)
+        .groupBy("request_id", "Country")
+        .agg(as_double(F.sum("Amount")).alias("TotalAmount"))
+        .orderBy("request_id", F.desc("TotalAmount"), F.asc_nulls_first("Country"))
+    )
+
+
+def request_daily_sales(clean: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request and calendar day with passing lines: their revenue, in day order."""
+    return (
+        passing_cells(clean, requests)
+        .groupBy("request_id", F.col("Day").alias("InvoiceDay"))
+        .agg(as_double(F.sum("Amount")).alias("TotalAmount"))
+        .orderBy("request_id", "InvoiceDay")
+    )
+
+
+def request_top_products(clean: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+    """Per request: the ``k`` descriptions with most units (ties by Description), ranked 1..k.
+
+    The rank filter lets Spark limit each request's candidates before the window's
+    shuffle, so no request's full description list travels.
+    """
+    described = clean.filter(F.col("Description").isNotNull())
+    per_description = (
+        passing_cells(described, requests, "Description")
+        .groupBy("request_id", "Description")
+        .agg(F.sum("Units").cast("long").alias("Quantity"))
+    )
+    order = Window.partitionBy("request_id").orderBy(F.desc("Quantity"), F.asc("Description"))
+    return (
+        per_description.withColumn("Rank", F.row_number().over(order))
+        .filter(F.col("Rank") <= k)
+        .select("request_id", F.col("Rank").cast("int").alias("Rank"), "Description", "Quantity")
+    )
+
+
+_PASSING_CTE = f"""WITH clean AS ({CLEAN_LINES_SQL}),
+passing AS (
+  SELECT r.request_id, c.*
+  FROM dashboard_requests r JOIN clean c
+    ON (r.countries IS NULL OR list_contains(r.countries, c.Country))
+   AND c.InvoiceDate >= CAST(r.start_date AS TIMESTAMP)
+   AND c.InvoiceDate <= CAST(r.end_date AS TIMESTAMP)
+)"""
+
+# Reference SQL (DuckDB, over views invoice_lines and dashboard_requests).
+REQUEST_SUMMARY_SQL = f"""{_PASSING_CTE},
+agg AS (
+  SELECT request_id, count(*) AS n, sum(Quantity) AS q, sum(TotalAmount) AS rev,
+         min(CAST(InvoiceDate AS DATE)) AS f, max(CAST(InvoiceDate AS DATE)) AS l
+  FROM passing GROUP BY request_id
+)
+SELECT r.request_id, CAST(coalesce(n, 0) AS BIGINT) AS FilteredLines,
+       CAST(coalesce(q, 0) AS BIGINT) AS TotalQuantity, CAST(coalesce(rev, 0) AS DOUBLE) AS Revenue,
+       f AS FirstDay, l AS LastDay
+FROM dashboard_requests r LEFT JOIN agg USING (request_id)
+"""
+
+REQUEST_SALES_BY_COUNTRY_SQL = f"""{_PASSING_CTE}
+SELECT request_id, Country, CAST(sum(TotalAmount) AS DOUBLE) AS TotalAmount
+FROM passing GROUP BY request_id, Country
+ORDER BY request_id, TotalAmount DESC, Country NULLS FIRST
+"""
+
+REQUEST_DAILY_SALES_SQL = f"""{_PASSING_CTE}
+SELECT request_id, CAST(InvoiceDate AS DATE) AS InvoiceDay, CAST(sum(TotalAmount) AS DOUBLE) AS TotalAmount
+FROM passing GROUP BY request_id, InvoiceDay ORDER BY request_id, InvoiceDay
+"""
+
+REQUEST_TOP_PRODUCTS_SQL = f"""{_PASSING_CTE},
+per AS (
+  SELECT request_id, Description, CAST(sum(Quantity) AS BIGINT) AS Quantity
+  FROM passing WHERE Description IS NOT NULL GROUP BY request_id, Description
+)
+SELECT request_id, CAST(Rank AS INTEGER) AS Rank, Description, Quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY Quantity DESC, Description) AS Rank FROM per
+) WHERE Rank <= 10
+"""
