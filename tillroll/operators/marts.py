@@ -15,22 +15,19 @@ from tillroll.functions.money import as_double
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 
 
-def sales_per_country(clean: DataFrame) -> DataFrame:
-    """Revenue per Country (exact text; NULL is a group), highest first, ties by Country."""
-    return (
-        clean.groupBy("Country")
-        .agg(as_double(F.sum("TotalAmount")).alias("TotalSales"))
-        .orderBy(F.desc("TotalSales"), F.asc_nulls_first("Country"))
-    )
+def sales_per_country(clean: DataFrame, ordered: bool = True) -> DataFrame:
+    """Revenue per Country (exact text; NULL is a group), highest first, ties by Country.
+
+    ``ordered=False`` skips the final sort, for writing to a table (tables have no order).
+    """
+    mart = clean.groupBy("Country").agg(as_double(F.sum("TotalAmount")).alias("TotalSales"))
+    return mart.orderBy(F.desc("TotalSales"), F.asc_nulls_first("Country")) if ordered else mart
 
 
-def monthly_sales(clean: DataFrame) -> DataFrame:
+def monthly_sales(clean: DataFrame, ordered: bool = True) -> DataFrame:
     """Revenue per (Year, Month) in date order; unparsed dates form the first, (NULL, NULL), row."""
-    return (
-        clean.groupBy("Year", "Month")
-        .agg(as_double(F.sum("TotalAmount")).alias("MonthlySales"))
-        .orderBy(F.asc_nulls_first("Year"), F.asc_nulls_first("Month"))
-    )
+    mart = clean.groupBy("Year", "Month").agg(as_double(F.sum("TotalAmount")).alias("MonthlySales"))
+    return mart.orderBy(F.asc_nulls_first("Year"), F.asc_nulls_first("Month")) if ordered else mart
 
 
 def customer_metrics(clean: DataFrame) -> DataFrame:
@@ -41,16 +38,15 @@ def customer_metrics(clean: DataFrame) -> DataFrame:
     )
 
 
-def product_performance(clean: DataFrame) -> DataFrame:
+def product_performance(clean: DataFrame, ordered: bool = True) -> DataFrame:
     """Units and revenue per (StockCode, Description) pair, highest revenue first."""
-    return (
-        clean.groupBy("StockCode", "Description")
-        .agg(
-            F.sum("Quantity").cast("long").alias("TotalQuantitySold"),
-            as_double(F.sum("TotalAmount")).alias("TotalRevenue"),
-        )
-        .orderBy(F.desc("TotalRevenue"), F.asc_nulls_first("StockCode"), F.asc_nulls_first("Description"))
+    mart = clean.groupBy("StockCode", "Description").agg(
+        F.sum("Quantity").cast("long").alias("TotalQuantitySold"),
+        as_double(F.sum("TotalAmount")).alias("TotalRevenue"),
     )
+    if not ordered:
+        return mart
+    return mart.orderBy(F.desc("TotalRevenue"), F.asc_nulls_first("StockCode"), F.asc_nulls_first("Description"))
 
 
 def country_month_sales(clean: DataFrame) -> DataFrame:
@@ -88,10 +84,10 @@ def mart_reconciliation(clean: DataFrame, marts: dict[str, DataFrame] | None = N
     """
     if marts is None:
         marts = {
-            "sales_per_country": sales_per_country(clean),
-            "monthly_sales": monthly_sales(clean),
+            "sales_per_country": sales_per_country(clean, ordered=False),
+            "monthly_sales": monthly_sales(clean, ordered=False),
             "customer_metrics": customer_metrics(clean),
-            "product_performance": product_performance(clean),
+            "product_performance": product_performance(clean, ordered=False),
         }
     money = "decimal(38,2)"
     totals = clean.agg(
