@@ -50,8 +50,16 @@ def write_bucketed_customer_mart(mart: DataFrame, table: str, buckets: int = CUS
 
 
 def _replace_partitions(merged: DataFrame, table: str) -> None:
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
-    merged.sparkSession.catalog.refreshTable(table)
+    """Overwrite only the partitions present in ``merged`` (dynamic partition overwrite)."""
+    spark = merged.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        merged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    spark.catalog.refreshTable(table)
 
 
 def upsert_customer_metrics(

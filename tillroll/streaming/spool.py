@@ -24,6 +24,14 @@ ROLL_INTERVAL = "1800 seconds"
 BUCKET_MINUTES = 10
 
 
+def file_name_as_delivered(name: Column) -> Column:
+    """Undo the percent-encoding of a file name taken from a path URI (``%20`` -> space).
+
+    A literal ``+`` is protected first, since URL decoding would read it as a space.
+    """
+    return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
+
+
 def spool_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one row per line of each new file: value, file (its name), file_modified.
 
@@ -36,7 +44,7 @@ def spool_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     stream = reader.load(folder)
     return stream.select(
         F.regexp_replace(F.col("value"), "\r$", "").alias("value"),
-        F.col("_metadata.file_name").alias("file"),
+        file_name_as_delivered(F.col("_metadata.file_name")).alias("file"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )
 
