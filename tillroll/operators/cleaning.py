@@ -19,8 +19,11 @@ from tillroll.schema import CLEAN_COLUMNS, RAW_COLUMNS
 
 
 def is_valid_line(quantity: Column, price: Column) -> Column:
-    """Quantity and price both above zero; a NULL in either is not valid."""
-    return F.coalesce((quantity > 0) & (price > 0), F.lit(False))
+    """Quantity and price both above zero; as a filter, a NULL in either drops the line.
+
+    Left as plain comparisons so that they are pushed into the Parquet scan.
+    """
+    return (quantity > 0) & (price > 0)
 
 
 def with_parsed_date(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The dashboard's country and date filters over clean lines.
 
 Filters compare columns with literals, so over a Parquet fact table they reach the
-scan as pushed filters and prune row groups.
+scan as pushed filters and prune row groups. A condition that is NULL (a NULL
+Country or date) drops the line, so no NULL handling wraps the comparisons; such a
+wrapper would keep the predicate from being pushed down.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def country_condition(countries: Sequence[str | None] | None) -> Column:
     names = sorted({c for c in countries if c is not None})
     if not names:
         return F.lit(False)
-    return F.coalesce(F.col("Country").isin(names), F.lit(False))
+    return F.col("Country").isin(names)
 
 
 def date_condition(start: dt.date, end: dt.date, whole_end_day: bool = False) -> Column:
@@ -46,7 +48,7 @@ def date_condition(start: dt.date, end: dt.date, whole_end_day: bool = False) ->
         upper = ts < midnight_literal(end + dt.timedelta(days=1))
     else:
         upper = ts <= midnight_literal(end)
-    return F.coalesce((ts >= midnight_literal(start)) & upper, F.lit(False))
+    return (ts >= midnight_literal(start)) & upper
 
 
 def filter_countries(clean: DataFrame, countries: Sequence[str | None] | None) -> DataFrame:
