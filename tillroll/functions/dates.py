@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Month-first invoice time: M/d/yyyy H:mm, month, day and hour of one or two digits
@@ -24,8 +24,37 @@ _SECONDS_PER_DAY = 86400
 _MICROS_PER_DAY = 86400 * 1_000_000
 
 
-def _int_part(parts: Column, i: int) -> Column:
-    return F.get(parts, i).try_cast("int")
+def _int(text: Column) -> Column:
+    return text.try_cast("int")
+
+
+def _wall_clock_utc(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
+    """The UTC instant of a wall-clock time given as integer parts; NULL when the parts are impossible.
+
+    Built from date and epoch arithmetic (no per-row exceptions): the day is counted
+    from the first of the month and must stay in that month.
+    """
+    first = F.make_date(F.greatest(year, F.lit(1)), F.least(F.greatest(month, F.lit(1)), F.lit(12)), F.lit(1))
+    date = F.date_add(first, F.least(F.greatest(day, F.lit(1)), F.lit(31)) - 1)
+    valid = (
+        (year >= 1)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (F.month(date) == month)
+        & hour.between(0, 23)
+        & minute.between(0, 59)
+    )
+    seconds = F.unix_date(date).cast("long") * F.lit(_SECONDS_PER_DAY) + hour * 3600 + minute * 60
+    return F.when(valid, F.timestamp_seconds(seconds))
+
+
+# Session time zones whose wall clock is UTC.
+_UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Etc/UCT", "Universal", "Zulu"}
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_ZONES
 
 
 def parse_invoice_time(text: Column) -> Column:
@@ -33,19 +62,21 @@ def parse_invoice_time(text: Column) -> Column:
 
     Trailing seconds, two-digit years, ISO text, surrounding white space and
     impossible dates or times (29 February of a common year, hour 25, month 13)
-    all give NULL; parsing never raises.
+    all give NULL; parsing never raises. An anchored pattern check guards the
+    parse. In a UTC session Spark's own pattern parser does the work; in any other
+    session zone the time is built from its parts with date arithmetic, so a wall
+    clock that a local daylight-saving change skips is still read as UTC.
     """
-    parts = F.split(text, "[/ :]")
-    made = F.try_make_timestamp(
-        _int_part(parts, 2),
-        _int_part(parts, 0),
-        _int_part(parts, 1),
-        _int_part(parts, 3),
-        _int_part(parts, 4),
-        F.lit(0),
-        F.lit("UTC"),
-    )
-    return F.when(text.rlike(INVOICE_TIME_PATTERN), made)
+    if _session_is_utc():
+        return F.when(text.rlike(INVOICE_TIME_PATTERN), F.try_to_timestamp(text, F.lit("M/d/yyyy H:mm")))
+    date_part = F.substring_index(text, " ", 1)
+    time_part = F.substring_index(text, " ", -1)
+    month = _int(F.substring_index(date_part, "/", 1))
+    day = _int(F.substring_index(F.substring_index(date_part, "/", 2), "/", -1))
+    year = _int(F.substring_index(date_part, "/", -1))
+    hour = _int(F.substring_index(time_part, ":", 1))
+    minute = _int(F.substring_index(time_part, ":", -1))
+    return F.when(text.rlike(INVOICE_TIME_PATTERN), _wall_clock_utc(year, month, day, hour, minute))
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -55,15 +86,16 @@ def parse_iso_time(text: Column) -> Column:
     """
     trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     date_part = F.substring(trimmed, 1, 10)
-    ymd = F.split(date_part, "-")
     rest = F.substring(trimmed, 12, 64)
-    hms = F.split(rest, ":")
-    hours = F.coalesce(F.get(hms, 0).try_cast("int"), F.lit(0))
-    minutes = F.coalesce(F.get(hms, 1).try_cast("int"), F.lit(0))
-    seconds = F.coalesce(F.get(hms, 2).try_cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)"))
-    made = F.try_make_timestamp(
-        _int_part(ymd, 0), _int_part(ymd, 1), _int_part(ymd, 2), hours, minutes, seconds, F.lit("UTC")
-    )
+    year = _int(F.substring(date_part, 1, 4))
+    month = _int(F.substring(date_part, 6, 2))
+    day = _int(F.substring(date_part, 9, 2))
+    hours = F.coalesce(_int(F.substring(rest, 1, 2)), F.lit(0))
+    minutes = F.coalesce(_int(F.substring(rest, 4, 2)), F.lit(0))
+    whole = _wall_clock_utc(year, month, day, hours, minutes)
+    seconds = F.coalesce(F.substring(rest, 7, 40).try_cast("decimal(18,6)"), F.lit(0).cast("decimal(18,6)"))
+    micros = (seconds * 1_000_000).cast("long")
+    made = F.when(seconds < 60, F.timestamp_micros(F.unix_micros(whole) + micros))
     return F.when(trimmed.rlike(ISO_TIME_PATTERN), made)
 
 

@@ -14,6 +14,8 @@ Plan, built to stay cheap however many lines there are:
    becomes an equi-join on (Country, day), or on day alone for requests without a
    country list; on the end day only midnight cells pass.
 3. Aggregate the joined cells per request (and Country, day or Description).
+
+The cells are staged once (checkpoint) because both joins read them.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import is_utc_midnight, utc_date
 from tillroll.functions.money import as_double
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
+from tillroll.session import checkpoint_dir
 
 
 def _cells(clean: DataFrame, *extra: str) -> DataFrame:
@@ -69,8 +72,13 @@ def request_days(requests: DataFrame) -> DataFrame:
 
 
 def passing_cells(clean: DataFrame, requests: DataFrame, *extra: str) -> DataFrame:
-    """Cells of clean lines joined to every request they pass, tagged with request_id."""
-    cells = _cells(clean, *extra)
+    """Cells of clean lines joined to every request they pass, tagged with request_id.
+
+    The cells feed two joins (listed countries, any country); they are staged once with
+    a checkpoint in the shared checkpoint folder so the lines are scanned only once.
+    """
+    checkpoint_dir(clean.sparkSession)
+    cells = _cells(clean, *extra).checkpoint(eager=True)
     days = request_days(requests)
     listed = days.filter(~F.col("AnyCountry")).join(cells, on=["Country", "Day"], how="inner")
     unlisted = (
