@@ -2,22 +2,22 @@
 
 The fact table is written once, unpartitioned Snappy Parquet, and the marts are built
 from that written table rather than from the raw text again, so the raw data is
-scanned and parsed once per publish. Marts are staged with a checkpoint in the shared
-checkpoint folder, reconciled against the fact table's revenue, and only then
-written; a mart that does not reconcile stops the publish before anything is
-replaced. Every table is replaced whole (overwrite drops old files and partitions)
+scanned and parsed once per publish. Marts are kept (memory, then disk) while they
+are reconciled against the fact table's revenue and then written, so each is
+aggregated once; a mart that does not reconcile stops the publish before any mart
+is replaced. Every table is replaced whole (overwrite drops old files and partitions)
 and its catalog entry is refreshed.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import marts
 from tillroll.operators.cleaning import clean_lines
-from tillroll.schema import CLEAN_TABLE, COUNTRY_MART, CUSTOMER_MART, MONTHLY_MART, PRODUCT_MART
-from tillroll.session import checkpoint_dir
+from tillroll.schema import CLEAN_TABLE, COUNTRY_MART, CUSTOMER_MART, MONTHLY_MART, PRODUCT_MART, RAW_TABLE
 from tillroll.sources.catalog import create_raw_table, create_sales_database, load_append, qualified
 
 # Descriptions whose UTF-8 text is at most this many bytes name their own directory; with
@@ -61,10 +61,10 @@ def write_customer_mart(mart: DataFrame, table: str, by_customer: bool = True) -
     with the customer base; pass ``by_customer=False`` for a flat table. Rows are
     clustered by CustomerID first so each directory is written by a single task.
     """
-    writer = _parquet_writer(mart.repartition("CustomerID"))
     if by_customer:
-        writer = writer.partitionBy("CustomerID")
-    writer.saveAsTable(table)
+        _parquet_writer(mart.repartition("CustomerID")).partitionBy("CustomerID").saveAsTable(table)
+    else:
+        _parquet_writer(mart).saveAsTable(table)
     mart.sparkSession.catalog.refreshTable(table)
     return mart.sparkSession.table(table)
 
@@ -103,20 +103,25 @@ def transform_and_publish(
     the clean fact table. The customer and product marts are flat unless asked, since
     their natural partition keys are nearly unique.
     """
-    checkpoint_dir(spark)
-    raw = spark.table(qualified(database, "ecommerce_raw"))
+    raw = spark.table(qualified(database, RAW_TABLE))
     fact = write_clean_table(clean_lines(raw), qualified(database, CLEAN_TABLE))
     staged = {
-        "sales_per_country": marts.sales_per_country(fact, ordered=False).checkpoint(eager=True),
-        "monthly_sales": marts.monthly_sales(fact, ordered=False).checkpoint(eager=True),
-        "customer_metrics": marts.customer_metrics(fact).checkpoint(eager=True),
-        "product_performance": marts.product_performance(fact, ordered=False).checkpoint(eager=True),
+        "sales_per_country": marts.sales_per_country(fact, ordered=False),
+        "monthly_sales": marts.monthly_sales(fact, ordered=False),
+        "customer_metrics": marts.customer_metrics(fact),
+        "product_performance": marts.product_performance(fact, ordered=False),
     }
-    marts.assert_marts_reconcile(marts.mart_reconciliation(fact, staged))
-    write_country_mart(staged["sales_per_country"], qualified(database, COUNTRY_MART))
-    write_monthly_mart(staged["monthly_sales"], qualified(database, MONTHLY_MART))
-    write_customer_mart(staged["customer_metrics"], qualified(database, CUSTOMER_MART), partition_customers)
-    write_product_mart(staged["product_performance"], qualified(database, PRODUCT_MART), partition_products)
+    for mart in staged.values():
+        mart.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        marts.assert_marts_reconcile(marts.mart_reconciliation(fact, staged))
+        write_country_mart(staged["sales_per_country"], qualified(database, COUNTRY_MART))
+        write_monthly_mart(staged["monthly_sales"], qualified(database, MONTHLY_MART))
+        write_customer_mart(staged["customer_metrics"], qualified(database, CUSTOMER_MART), partition_customers)
+        write_product_mart(staged["product_performance"], qualified(database, PRODUCT_MART), partition_products)
+    finally:
+        for mart in staged.values():
+            mart.unpersist()
     return spark.table(qualified(database, CLEAN_TABLE))
 
 
