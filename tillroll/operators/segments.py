@@ -5,17 +5,14 @@ customer's position in a total order over all customers; a global window would p
 every customer into one task, so positions are computed the distributed way: range-
 partition and sort (Spark samples the keys to balance the ranges), cut the lineage
 with a checkpoint in the shared checkpoint folder so the ranges are fixed, count the
-rows of each range, and number rows inside each range with offsets from the counts.
+rows of each range, and number rows inside each range (by their position in it)
+with offsets from the counts. Only one row per range meets in a window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.dates import utc_date
 from tillroll.functions.money import as_double
@@ -51,15 +48,6 @@ def customer_rfm_metrics(clean: DataFrame) -> DataFrame:
     )
 
 
-def _number_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = 0
-    for batch in batches:
-        out = batch.copy()
-        out["_local"] = range(seen, seen + len(batch))
-        seen += len(batch)
-        yield out
-
-
 def with_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order``, and ``_n``, the row count.
 
@@ -82,8 +70,10 @@ def with_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         F.coalesce(F.sum("_rows").over(every_range), F.lit(0)).alias("_offset"),
         F.sum("_rows").over(Window.partitionBy()).alias("_n"),
     )
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-    numbered = ranged.mapInPandas(_number_rows, schema)
+    # Read straight from the checkpoint, a row's id is (partition << 33) + its index in
+    # the partition, so the low bits number the rows of each range in sorted order.
+    local = F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33)
+    numbered = ranged.withColumn("_local", local)
     return (
         numbered.join(F.broadcast(offsets), on="_range")
         .withColumn(name, F.col("_offset") + F.col("_local") + 1)
