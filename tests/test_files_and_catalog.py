@@ -70,6 +70,7 @@ def test_delimited_reader_splits_every_comma_and_keeps_header(spark, drop):
 def test_delimited_number_rules(spark, scratch):
     folder = os.path.join(scratch, f"numbers-{uuid.uuid4().hex[:8]}")
     os.makedirs(folder)
+    # Deliberately malformed lines, made up for the test.
     lines = ["h", "1,A,X,2.7,d, 1.5 ,c,k", "2,A,X, 3 ,d,1e3,c,k", "3,A,X,-4,d,\\N,\\N,k\r", "4,A,X,1O,d,,c"]
     with open(os.path.join(folder, "n.csv"), "w", encoding="utf-8", newline="") as handle:
         handle.write("\n".join(lines))
@@ -157,6 +158,7 @@ def test_product_mart_long_descriptions_get_digest_directories(spark, scratch):
     db = f"sales_{uuid.uuid4().hex[:8]}"
     location = os.path.join(scratch, db)
     catalog.create_sales_database(spark, db, location)
+    # A made-up free-text note longer than any directory name may be.
     long_text = "NOTE " + "x" * 3000
     mart = spark.createDataFrame(
         [("A1", "RED MUG", 3, 9.0), ("N1", long_text, 1, 1.0), ("N2", None, 1, 2.0)],

@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same
 
 from tillroll import jobs
-from tillroll.operators import baskets, cleaning, dashboard, filters, marts, quality, requests, segments
+from tillroll.operators import baskets, cleaning, dashboard, filters, marts, quality, segments, stored_requests
 
 # (query, reference SQL, whether row order is part of the answer)
 CASES = {
@@ -38,10 +38,10 @@ CASES = {
     "country_month_sales": (jobs.country_month_sales, marts.COUNTRY_MONTH_SALES_SQL, False),
     "invoice_totals": (jobs.invoice_totals, marts.INVOICE_TOTALS_SQL, False),
     "mart_reconciliation": (jobs.mart_reconciliation, marts.MART_RECONCILIATION_SQL, False),
-    "dashboard_request_summary": (jobs.dashboard_request_summary, requests.REQUEST_SUMMARY_SQL, False),
-    "request_sales_by_country": (jobs.request_sales_by_country, requests.REQUEST_SALES_BY_COUNTRY_SQL, True),
-    "request_top_products": (jobs.request_top_products, requests.REQUEST_TOP_PRODUCTS_SQL, False),
-    "request_daily_sales": (jobs.request_daily_sales, requests.REQUEST_DAILY_SALES_SQL, True),
+    "dashboard_request_summary": (jobs.dashboard_request_summary, stored_requests.REQUEST_SUMMARY_SQL, False),
+    "request_sales_by_country": (jobs.request_sales_by_country, stored_requests.REQUEST_SALES_BY_COUNTRY_SQL, True),
+    "request_top_products": (jobs.request_top_products, stored_requests.REQUEST_TOP_PRODUCTS_SQL, False),
+    "request_daily_sales": (jobs.request_daily_sales, stored_requests.REQUEST_DAILY_SALES_SQL, True),
     "duplicate_line_groups": (jobs.duplicate_line_groups, quality.DUPLICATE_LINE_GROUPS_SQL, False),
     "duplicate_deliveries": (jobs.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL, False),
     "raw_column_profile": (jobs.raw_column_profile, quality.RAW_COLUMN_PROFILE_SQL, False),

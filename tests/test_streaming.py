@@ -71,6 +71,7 @@ def test_rolling_text_files_and_restarts(spark, paths):
 
 def test_each_file_name_read_once(spark, paths):
     header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    # Invoice lines made up for the test.
     rows = [header, "1,A,RED MUG,2,1/2/2024 8:00,2.50,007,France", '2,B,"TRAY, OAK",1,1/2/2024 9:00,4.00,,Spain']
     _write(paths["spool"], "lines_1.csv", rows)
 
@@ -110,6 +111,7 @@ def test_default_ingest_time_is_processing_time(spark, paths):
 
 
 def test_country_totals_and_clean_stream_survive_restarts(spark, paths, scratch):
+    # Invoice lines made up for the test, one of them a return.
     header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
     _write(paths["spool"], "a.csv", [header, "1,A,M,2,1/2/2024 8:00,2.50,7,France", "2,A,M,-1,1/2/2024 8:00,2.50,7,France"])
     totals = os.path.join(scratch, f"totals-{uuid.uuid4().hex[:8]}")
@@ -125,6 +127,7 @@ def test_country_totals_and_clean_stream_survive_restarts(spark, paths, scratch)
 
 
 def test_daily_sales_windows(spark, paths, scratch):
+    # Invoice lines made up for the test; the last one arrives late for its day.
     header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
     _write(paths["spool"], "a.csv", [header, "1,A,M,2,1/2/2024 8:00,2.50,7,France", "2,A,M,1,1/2/2024 23:59,1.00,7,France"])
     out = os.path.join(scratch, f"daily-{uuid.uuid4().hex[:8]}")

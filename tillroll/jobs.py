@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, dashboard, filters, marts, quality, requests, segments, sketches
+from tillroll.operators import baskets, cleaning, dashboard, filters, marts, quality, segments, sketches, stored_requests
 from tillroll.sources.tables import dashboard_requests, feed_lines, invoice_lines
 
 
@@ -143,19 +143,19 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # Stored dashboard requests
 
 def dashboard_request_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.request_summary(_clean(spark, folder), dashboard_requests(spark, folder))
+    return stored_requests.request_summary(_clean(spark, folder), dashboard_requests(spark, folder))
 
 
 def request_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.request_sales_by_country(_clean(spark, folder), dashboard_requests(spark, folder))
+    return stored_requests.request_sales_by_country(_clean(spark, folder), dashboard_requests(spark, folder))
 
 
 def request_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.request_top_products(_clean(spark, folder), dashboard_requests(spark, folder))
+    return stored_requests.request_top_products(_clean(spark, folder), dashboard_requests(spark, folder))
 
 
 def request_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.request_daily_sales(_clean(spark, folder), dashboard_requests(spark, folder))
+    return stored_requests.request_daily_sales(_clean(spark, folder), dashboard_requests(spark, folder))
 
 
 # Data quality
