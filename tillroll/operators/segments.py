@@ -29,11 +29,13 @@ def customer_rfm_metrics(clean: DataFrame) -> DataFrame:
     base = clean.filter(
         F.col("CustomerID").isNotNull() & (F.col("CustomerID") != "") & F.col("InvoiceDate").isNotNull()
     ).select("CustomerID", "InvoiceNo", "TotalAmount", utc_date(F.col("InvoiceDate")).alias("Day"))
+    checkpoint_dir(clean.sparkSession)
+    # One row per customer, staged once: the reference day and the scores all read it.
     per_customer = base.groupBy("CustomerID").agg(
         F.max("Day").alias("LastDay"),
         F.count_distinct("InvoiceNo").alias("Frequency"),
         F.sum("TotalAmount").alias("MonetaryExact"),
-    )
+    ).checkpoint(eager=True)
     latest = per_customer.agg(F.max("LastDay").alias("d")).first()["d"]
     if latest is None:
         reference = F.lit(None).cast("date")

@@ -30,8 +30,12 @@ def _parquet_writer(df: DataFrame):
 
 
 def write_clean_table(clean: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` with the clean lines (unpartitioned Snappy Parquet); return it from the catalog."""
-    _parquet_writer(clean).saveAsTable(table)
+    """Replace ``table`` with the clean lines (unpartitioned Snappy Parquet); return it from the catalog.
+
+    Each task writes its lines sorted by InvoiceDate (a local sort, no shuffle), so the
+    Parquet row groups carry narrow time ranges and date filters skip most of them.
+    """
+    _parquet_writer(clean.sortWithinPartitions("InvoiceDate")).saveAsTable(table)
     spark = clean.sparkSession
     spark.catalog.refreshTable(table)
     return spark.table(table)
