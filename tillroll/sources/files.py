@@ -31,16 +31,57 @@ def _null_marker(field: Column) -> Column:
     return F.when(field != F.lit("\\N"), field)
 
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# Files with at most this many byte-order marks have their marks restored by a broadcast join.
+BROADCAST_MARKED_FILES = 100_000
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files at ``path`` exactly as written, one row each: value.
+
+    Lines split at \\n; a trailing \\r is removed. Hadoop's line reader silently drops a
+    UTF-8 byte-order mark at the start of a file; it is put back on that file's first
+    line. A file had one when its size exceeds its lines' bytes plus separators by the
+    mark's three bytes, and its first line is the first row read from its first split,
+    so only a per-file aggregate and a join against the (few) marked files are needed.
+    """
+    read = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    per_file = read.groupBy("_file").agg(
+        F.first("_size").alias("_size"),
+        F.sum(F.octet_length("value")).alias("_bytes"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.min(F.when(F.col("_start") == 0, F.col("_row"))).alias("_first"),
+    )
+    unexplained = F.col("_size") - F.col("_bytes") - (F.col("_lines") - 1)
+    marked = per_file.filter(unexplained >= 3).select(
+        "_file", F.col("_first").alias("_row"), F.lit(True).alias("_mark")
+    )
+    if marked.count() <= BROADCAST_MARKED_FILES:
+        marked = F.broadcast(marked)
+    joined = read.join(marked, on=["_file", "_row"], how="left")
+    value = F.regexp_replace(F.col("value"), "\r$", "")
+    restored = F.when(F.col("_mark"), F.concat(F.lit(BYTE_ORDER_MARK), value)).otherwise(value)
+    return joined.select(restored.alias("value"))
+
+
 def scan_delimited(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at ``path``, split at each comma into the eight raw columns.
 
     Lines end at \\n or \\r\\n. Field i fills column i; missing fields are NULL and
-    fields past the eighth are ignored; ``\\N`` is NULL. Text keeps what is written.
+    fields past the eighth are ignored; ``\\N`` is NULL. Text keeps what is written, a
+    byte-order mark at the start of a file included (see :func:`read_lines`).
     Quantity takes the integer part of ``[sign]digits[.digits]``; UnitPrice is the 32-bit
     value of a decimal number, surrounding white space allowed; other text is NULL.
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
-    value = F.regexp_replace(F.col("value"), "\r$", "")
+    lines = read_lines(spark, path)
+    value = F.col("value")
     fields = lines.select(F.split(value, ",", -1).alias("f"))
     raw = [_null_marker(F.get(F.col("f"), i)).alias(name) for i, name in enumerate(RAW_COLUMNS)]
     text = fields.select(*raw)
