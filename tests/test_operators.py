@@ -160,3 +160,43 @@ def test_results_do_not_depend_on_partitioning(spark, small, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+def test_request_summary_matches_brute_force(spark, small):
+    from tillroll.operators import stored_requests
+
+    clean = cleaning.clean_lines(invoice_lines(spark, small))
+    # Made-up stored requests covering the edge cases of the filter rules.
+    requests = spark.createDataFrame(
+        [
+            (1, None, dt.date(2022, 3, 1), dt.date(2022, 6, 30)),
+            (2, [], dt.date(2022, 1, 1), dt.date(2023, 12, 31)),
+            (3, [None, "France", "France", "Germany "], dt.date(2022, 1, 1), dt.date(2023, 12, 31)),
+            (4, ["United Kingdom"], dt.date(2023, 5, 1), dt.date(2023, 4, 1)),
+            (5, ["United Kingdom", "Atlantis"], dt.date(1900, 1, 1), dt.date(2100, 12, 31)),
+            (6, ["Germany"], dt.date(2022, 12, 25), dt.date(2022, 12, 25)),
+        ],
+        "request_id bigint, countries array<string>, start_date date, end_date date",
+    )
+    got = {r.request_id: tuple(r)[1:] for r in stored_requests.request_summary(clean, requests).collect()}
+    lines = clean.select("Country", "InvoiceDate", "Quantity", "TotalAmount").collect()
+    for req in requests.collect():
+        lo = dt.datetime.combine(req.start_date, dt.time())
+        hi = dt.datetime.combine(req.end_date, dt.time())
+        names = None if req.countries is None else {c for c in req.countries if c is not None}
+        passing = [
+            r for r in lines
+            if r.InvoiceDate is not None and lo <= r.InvoiceDate <= hi
+            and (names is None or (r.Country is not None and r.Country in names))
+        ]
+        days = [r.InvoiceDate.date() for r in passing]
+        want = (
+            len(passing),
+            sum(r.Quantity for r in passing),
+            float(sum(r.TotalAmount for r in passing)),
+            min(days) if days else None,
+            max(days) if days else None,
+        )
+        assert got[req.request_id][:2] == want[:2], req.request_id
+        assert got[req.request_id][2] == pytest.approx(want[2])
+        assert got[req.request_id][3:] == want[3:]

@@ -46,12 +46,16 @@ def _cells(clean: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def request_days(requests: DataFrame) -> DataFrame:
-    """One row per (request, listed country or NULL for any country, covered day)."""
-    covered = F.when(
-        F.col("end_date") >= F.col("start_date"),
-        F.sequence(F.col("start_date"), F.col("end_date"), F.expr("INTERVAL 1 DAY")),
-    )
+def request_days(requests: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """One row per (request, listed country or NULL for any country, covered day).
+
+    ``first_day`` and ``last_day`` (dates with sales) clamp each range, so a request
+    spanning decades still expands only to the days that can hold sales. EndDay marks a
+    request's own end date, where only midnight sales pass.
+    """
+    start = F.col("start_date") if first_day is None else F.greatest(F.col("start_date"), F.lit(first_day))
+    end = F.col("end_date") if last_day is None else F.least(F.col("end_date"), F.lit(last_day))
+    covered = F.when(end >= start, F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
     listed = F.array_distinct(F.filter(F.col("countries"), lambda c: c.isNotNull()))
     base = requests.select(
         "request_id",
@@ -79,7 +83,8 @@ def passing_cells(clean: DataFrame, requests: DataFrame, *extra: str) -> DataFra
     """
     checkpoint_dir(clean.sparkSession)
     cells = _cells(clean, *extra).checkpoint(eager=True)
-    days = request_days(requests)
+    span = cells.agg(F.min("Day").alias("lo"), F.max("Day").alias("hi")).first()
+    days = request_days(requests, span["lo"], span["hi"])
     listed = days.filter(~F.col("AnyCountry")).join(cells, on=["Country", "Day"], how="inner")
     unlisted = (
         days.filter(F.col("AnyCountry")).drop("Country").join(cells, on=["Day"], how="inner")
