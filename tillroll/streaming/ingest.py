@@ -55,17 +55,32 @@ def start_parquet_append(stream: DataFrame, path: str, checkpoint: str, trigger:
 
 
 def start_arrival_ingest(
-    spark: SparkSession, drop_folder: str, table_path: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    table_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each newly arrived file's parsed rows to the raw stream table at ``table_path``."""
-    return start_parquet_append(csv_file_stream(spark, drop_folder), table_path, checkpoint, trigger)
+    """Append each newly arrived file's parsed rows to the raw stream table at ``table_path``.
+
+    ``max_files_per_trigger`` bounds the files taken per micro-batch after a backlog.
+    """
+    rows = csv_file_stream(spark, drop_folder, max_files_per_trigger)
+    return start_parquet_append(rows, table_path, checkpoint, trigger)
 
 
 def start_clean_stream(
-    spark: SparkSession, drop_folder: str, table_path: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    table_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Clean each arriving file's rows and append them to the clean fact folder ``table_path``."""
-    return start_parquet_append(clean_lines(csv_file_stream(spark, drop_folder)), table_path, checkpoint, trigger)
+    rows = clean_lines(csv_file_stream(spark, drop_folder, max_files_per_trigger))
+    return start_parquet_append(rows, table_path, checkpoint, trigger)
 
 
 def start_country_totals(
