@@ -200,3 +200,38 @@ def test_request_summary_matches_brute_force(spark, small):
         assert got[req.request_id][:2] == want[:2], req.request_id
         assert got[req.request_id][2] == pytest.approx(want[2])
         assert got[req.request_id][3:] == want[3:]
+
+
+def test_delivery_quality_matches_python_csv(spark, small):
+    import csv
+    import re
+
+    import duckdb
+    import numpy as np
+
+    from tillroll.operators import quality
+    from tillroll.sources.tables import feed_lines
+
+    got = {(r.file_name, r.arrived_at): r for r in quality.delivery_quality(feed_lines(spark, small)).collect()}
+    rows = duckdb.sql(
+        f"SELECT file_name, arrived_at, line_no, value FROM '{small}/feed_lines.parquet' ORDER BY ALL"
+    ).fetchall()
+    deliveries = {}
+    for name, arrived, line_no, value in rows:
+        deliveries.setdefault((name, arrived.replace(tzinfo=None)), []).append((line_no, value))
+    integer, number = re.compile(r"^[+-]?\d+$"), re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
+    assert len(got) == len(deliveries)
+    for key, lines in deliveries.items():
+        data = clean = 0
+        for line_no, value in lines:
+            text = value[:-1] if value.endswith("\r") else value
+            if line_no == 1 or text.strip() == "":
+                continue
+            data += 1
+            fields = [None if f in ("", "\\N") else f for f in (next(csv.reader([text])) + [None] * 8)[:8]]
+            q = int(fields[3]) if fields[3] and integer.match(fields[3]) else None
+            p = float(np.float32(fields[5])) if fields[5] and number.match(fields[5]) else None
+            clean += int(q is not None and p is not None and q > 0 and p > 0)
+        report = got[key]
+        assert (report.Lines, report.DataRows, report.CleanRows) == (len(lines), data, clean), key
+        assert report.RejectedRows == data - clean

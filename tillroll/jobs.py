@@ -168,6 +168,10 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_deliveries(feed_lines(spark, folder))
 
 
+def delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.delivery_quality(feed_lines(spark, folder))
+
+
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.raw_column_profile(invoice_lines(spark, folder))
 

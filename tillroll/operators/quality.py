@@ -188,3 +188,55 @@ ranked AS (
 )
 SELECT file_name, arrived_at, OriginalFile, OriginalArrival FROM ranked WHERE rn > 1
 """
+
+
+
+# The header line of a delivered file.
+HEADER_TEXT = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+
+
+def delivery_quality(feed: DataFrame) -> DataFrame:
+    """Per delivery (file_name, arrived_at): what the loader and cleaning will make of it.
+
+    Each line is parsed with the loader's CSV rules (``from_csv``; the first line and
+    blank lines are skipped as the loader does), typed and checked against the
+    cleaning rules on the executors, then counted per delivery with a map-side
+    combine. Lines, BlankLines, CrlfLines, HasHeader (the first line is the header,
+    with or without a byte-order mark), DataRows (rows the loader appends), CleanRows
+    and RejectedRows (kept or dropped by cleaning), UndatedCleanRows (kept, but the
+    date did not parse), FirstInvoice and LastInvoice (time range of the clean rows).
+    """
+    from tillroll.functions.dates import parse_invoice_time
+    from tillroll.operators.cleaning import is_valid_line
+    from tillroll.schema import RAW_TEXT_SCHEMA
+    from tillroll.sources.files import CSV_OPTIONS, type_csv_fields
+
+    line = F.regexp_replace(F.col("value"), "\r$", "")
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
+    ddl = ", ".join(f"`{f.name}` STRING" for f in RAW_TEXT_SCHEMA.fields)
+    lines = feed.select(
+        "file_name",
+        "arrived_at",
+        F.col("value").endswith("\r").alias("crlf"),
+        (F.trim(line) == "").alias("blank"),
+        (F.col("line_no") == 1).alias("first"),
+        (F.regexp_replace(line, "^\ufeff", "") == HEADER_TEXT).alias("header"),
+        F.from_csv(line, ddl, options).alias("fields"),
+    )
+    keep = ("file_name", "arrived_at", "crlf", "blank", "first", "header")
+    rows = type_csv_fields(lines.select(*keep, "fields.*"), keep)
+    data = ~F.col("first") & ~F.col("blank")
+    clean = data & F.coalesce(is_valid_line(F.col("Quantity"), F.col("UnitPrice")), F.lit(False))
+    invoice_time = F.when(clean, parse_invoice_time(F.col("InvoiceDate")))
+    return rows.groupBy("file_name", "arrived_at").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.count_if(F.col("blank")).alias("BlankLines"),
+        F.count_if(F.col("crlf")).alias("CrlfLines"),
+        F.coalesce(F.max(F.when(F.col("first"), F.col("header"))), F.lit(False)).alias("HasHeader"),
+        F.count_if(data).alias("DataRows"),
+        F.count_if(clean).alias("CleanRows"),
+        F.count_if(data & ~clean).alias("RejectedRows"),
+        F.count_if(clean & invoice_time.isNull()).alias("UndatedCleanRows"),
+        F.min(invoice_time).alias("FirstInvoice"),
+        F.max(invoice_time).alias("LastInvoice"),
+    )

@@ -93,13 +93,16 @@ def scan_delimited(spark: SparkSession, path: str) -> DataFrame:
     return text.withColumn("Quantity", quantity).withColumn("UnitPrice", price).select(*RAW_COLUMNS)
 
 
-def type_csv_fields(text: DataFrame) -> DataFrame:
-    """Type the eight text fields of a CSV row: empty and ``\\N`` are NULL, numbers checked."""
+def type_csv_fields(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type the eight text fields of a CSV row: empty and ``\\N`` are NULL, numbers checked.
+
+    Columns named in ``keep`` are carried along in front of the eight.
+    """
     cleaned = [F.when((F.col(c) != "") & (F.col(c) != "\\N"), F.col(c)).alias(c) for c in RAW_COLUMNS]
-    typed = text.select(*cleaned)
+    typed = text.select(*keep, *cleaned)
     quantity = F.when(F.col("Quantity").rlike(SIGNED_INTEGER), F.col("Quantity").try_cast("int"))
     price = F.when(F.col("UnitPrice").rlike(DECIMAL_NUMBER), F.col("UnitPrice").try_cast("float"))
-    return typed.withColumn("Quantity", quantity).withColumn("UnitPrice", price).select(*RAW_COLUMNS)
+    return typed.withColumn("Quantity", quantity).withColumn("UnitPrice", price).select(*keep, *RAW_COLUMNS)
 
 
 CSV_OPTIONS = {
