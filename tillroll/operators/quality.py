@@ -125,12 +125,14 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     copy_lines = feed.join(candidates, on=["file_name", "arrived_at"]).select(
         "file_name", "arrived_at", "n", "OriginalFile", "OriginalArrival", "line_no", F.col("value").alias("v")
     )
+    # Only deliveries that are the original of some candidate need their lines compared.
+    originals = candidates.select("OriginalFile", "OriginalArrival").distinct()
     original_lines = feed.select(
         F.col("file_name").alias("OriginalFile"),
         F.col("arrived_at").alias("OriginalArrival"),
         "line_no",
         F.col("value").alias("ov"),
-    )
+    ).join(originals, on=["OriginalFile", "OriginalArrival"], how="left_semi")
     compared = copy_lines.join(original_lines, on=["OriginalFile", "OriginalArrival", "line_no"], how="left")
     confirmed = (
         compared.groupBy("file_name", "arrived_at", "n", "OriginalFile", "OriginalArrival")
