@@ -162,7 +162,8 @@ def test_results_do_not_depend_on_partitioning(spark, small, name):
     assert first == second
 
 
-def test_request_summary_matches_brute_force(spark, small):
+@pytest.mark.parametrize("query", ["summary", "by_country"])
+def test_request_summary_matches_brute_force(spark, small, query):
     from tillroll.operators import stored_requests
 
     clean = cleaning.clean_lines(invoice_lines(spark, small))
@@ -175,10 +176,18 @@ def test_request_summary_matches_brute_force(spark, small):
             (4, ["United Kingdom"], dt.date(2023, 5, 1), dt.date(2023, 4, 1)),
             (5, ["United Kingdom", "Atlantis"], dt.date(1900, 1, 1), dt.date(2100, 12, 31)),
             (6, ["Germany"], dt.date(2022, 12, 25), dt.date(2022, 12, 25)),
+            (7, None, dt.date(2022, 2, 1), dt.date(2022, 4, 30)),
+            (8, None, dt.date(2022, 2, 1), dt.date(2022, 5, 1)),
+            (9, ["United Kingdom", "France"], dt.date(2022, 1, 15), dt.date(2022, 3, 1)),
+            (10, None, dt.date(2023, 11, 30), dt.date(2024, 6, 1)),
+            (11, ["United Kingdom"], dt.date(2023, 1, 31), dt.date(2023, 3, 1)),
         ],
         "request_id bigint, countries array<string>, start_date date, end_date date",
     )
     got = {r.request_id: tuple(r)[1:] for r in stored_requests.request_summary(clean, requests).collect()}
+    by_country = {}
+    for r in stored_requests.request_sales_by_country(clean, requests).collect():
+        by_country.setdefault(r.request_id, {})[r.Country] = r.TotalAmount
     lines = clean.select("Country", "InvoiceDate", "Quantity", "TotalAmount").collect()
     for req in requests.collect():
         lo = dt.datetime.combine(req.start_date, dt.time())
@@ -197,6 +206,12 @@ def test_request_summary_matches_brute_force(spark, small):
             min(days) if days else None,
             max(days) if days else None,
         )
+        if query == "by_country":
+            expected = {}
+            for r in passing:
+                expected[r.Country] = expected.get(r.Country, 0) + float(r.TotalAmount)
+            assert by_country.get(req.request_id, {}) == pytest.approx(expected), req.request_id
+            continue
         assert got[req.request_id][:2] == want[:2], req.request_id
         assert got[req.request_id][2] == pytest.approx(want[2])
         assert got[req.request_id][3:] == want[3:]

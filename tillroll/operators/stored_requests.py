@@ -93,14 +93,97 @@ def passing_cells(clean: DataFrame, requests: DataFrame, *extra: str) -> DataFra
     return joined.filter(~F.col("EndDay") | F.col("AtMidnight"))
 
 
+def _span(grain: str, key, end_day: bool):
+    return F.struct(F.lit(grain).alias("Grain"), key.alias("Key"), F.lit(end_day).alias("EndDay"))
+
+
+def request_spans(requests: DataFrame, first_day, last_day) -> DataFrame:
+    """One row per (request, listed country or NULL for any country, span).
+
+    A request's range, clamped to the days with sales, is cut into whole calendar
+    months, the single days before and after them, and its end day (where only
+    midnight sales pass). Long ranges thus join one row per month instead of one per day.
+    """
+    empty = F.array().cast("array<date>")
+    one_day, one_month = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 MONTH")
+    lo, hi = F.lit(first_day), F.lit(last_day)
+    start_date, end_date = F.col("start_date"), F.col("end_date")
+    ordered = end_date >= start_date
+    end_in_range = ordered & end_date.between(lo, hi)
+    first = F.greatest(start_date, lo)
+    last = F.when(end_in_range, F.date_sub(end_date, 1)).otherwise(F.least(end_date, hi))
+    whole = ordered & (first <= last)
+    first_month = F.when(F.dayofmonth(first) == 1, first).otherwise(F.add_months(F.trunc(first, "month"), 1))
+    last_month = F.when(last == F.last_day(last), F.trunc(last, "month")).otherwise(
+        F.add_months(F.trunc(last, "month"), -1)
+    )
+    has_months = whole & (first_month <= last_month)
+    after_months = F.date_add(F.last_day(last_month), 1)
+    months = F.when(has_months, F.sequence(first_month, last_month, one_month)).otherwise(empty)
+    head = F.when(has_months & (first < first_month), F.sequence(first, F.date_sub(first_month, 1), one_day))
+    tail = F.when(has_months & (after_months <= last), F.sequence(after_months, last, one_day))
+    only_days = F.when(whole & ~has_months, F.sequence(first, last, one_day))
+    days = F.concat(F.coalesce(head, empty), F.coalesce(tail, empty), F.coalesce(only_days, empty))
+    ends = F.when(end_in_range, F.array(end_date)).otherwise(empty)
+    spans = F.concat(
+        F.transform(months, lambda m: _span("month", m, False)),
+        F.transform(days, lambda d: _span("day", d, False)),
+        F.transform(ends, lambda d: _span("day", d, True)),
+    )
+    listed = F.array_distinct(F.filter(F.col("countries"), lambda c: c.isNotNull()))
+    base = requests.select(
+        "request_id",
+        F.col("countries").isNull().alias("AnyCountry"),
+        listed.alias("Listed"),
+        F.explode(spans).alias("span"),
+    ).select("request_id", "AnyCountry", "Listed", "span.*")
+    any_country = base.filter(F.col("AnyCountry")).select(
+        "request_id", "AnyCountry", F.lit(None).cast("string").alias("Country"), "Grain", "Key", "EndDay"
+    )
+    by_country = base.filter(~F.col("AnyCountry")).select(
+        "request_id", "AnyCountry", F.explode("Listed").alias("Country"), "Grain", "Key", "EndDay"
+    )
+    return any_country.unionByName(by_country)
+
+
+def passing_spans(clean: DataFrame, requests: DataFrame, *extra: str) -> DataFrame:
+    """Day and month cells joined to every request span they fall in, tagged with request_id.
+
+    Rows carry Lines, Units, Amount and the FirstDay and LastDay of sales in the cell.
+    Both grains of cells are staged together once in the shared checkpoint folder.
+    """
+    checkpoint_dir(clean.sparkSession)
+    day_cells = _cells(clean, *extra)
+    by_day = day_cells.select(
+        "Country", F.lit("day").alias("Grain"), F.col("Day").alias("Key"), "AtMidnight", *extra,
+        "Lines", "Units", "Amount", F.col("Day").alias("FirstDay"), F.col("Day").alias("LastDay"),
+    )
+    by_month = day_cells.groupBy("Country", F.trunc("Day", "month").alias("Key"), *extra).agg(
+        F.sum("Lines").alias("Lines"),
+        F.sum("Units").alias("Units"),
+        F.sum("Amount").alias("Amount"),
+        F.min("Day").alias("FirstDay"),
+        F.max("Day").alias("LastDay"),
+    ).select(
+        "Country", F.lit("month").alias("Grain"), "Key", F.lit(False).alias("AtMidnight"), *extra,
+        "Lines", "Units", "Amount", "FirstDay", "LastDay",
+    )
+    cells = by_day.unionByName(by_month).checkpoint(eager=True)
+    span = cells.agg(F.min("FirstDay").alias("lo"), F.max("LastDay").alias("hi")).first()
+    spans = request_spans(requests, span["lo"], span["hi"])
+    listed = spans.filter(~F.col("AnyCountry")).join(cells, on=["Country", "Grain", "Key"], how="inner")
+    unlisted = spans.filter(F.col("AnyCountry")).drop("Country").join(cells, on=["Grain", "Key"], how="inner")
+    return listed.unionByName(unlisted).filter(~F.col("EndDay") | F.col("AtMidnight"))
+
+
 def request_summary(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: filtered line count, units, revenue and first and last sales day."""
-    per_request = passing_cells(clean, requests).groupBy("request_id").agg(
+    per_request = passing_spans(clean, requests).groupBy("request_id").agg(
         F.sum("Lines").alias("FilteredLines"),
         F.sum("Units").alias("TotalQuantity"),
         F.sum("Amount").alias("Revenue"),
-        F.min("Day").alias("FirstDay"),
-        F.max("Day").alias("LastDay"),
+        F.min("FirstDay").alias("FirstDay"),
+        F.max("LastDay").alias("LastDay"),
     )
     return requests.select("request_id").join(per_request, on="request_id", how="left").select(
         "request_id",
@@ -115,7 +198,7 @@ def request_summary(clean: DataFrame, requests: DataFrame) -> DataFrame:
 def request_sales_by_country(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and Country: revenue of the passing lines; descending within a request."""
     return (
-        passing_cells(clean, requests)
+        passing_spans(clean, requests)
         .groupBy("request_id", "Country")
         .agg(as_double(F.sum("Amount")).alias("TotalAmount"))
         .orderBy("request_id", F.desc("TotalAmount"), F.asc_nulls_first("Country"))
@@ -140,7 +223,7 @@ def request_top_products(clean: DataFrame, requests: DataFrame, k: int = 10) ->
     """
     described = clean.filter(F.col("Description").isNotNull())
     per_description = (
-        passing_cells(described, requests, "Description")
+        passing_spans(described, requests, "Description")
         .groupBy("request_id", "Description")
         .agg(F.sum("Units").cast("long").alias("Quantity"))
     )
