@@ -7,15 +7,15 @@ nothing) and ``start_date 00:00 <= InvoiceDate <= end_date 00:00`` (UTC).
 Plan, built to stay cheap however many lines there are:
 
 1. Pre-aggregate the clean lines into *cells* keyed by (Country, day, whether the
-   time is exactly midnight). The cell count is bounded by countries x days x 2,
-   not by lines, and the partial aggregate runs before the shuffle.
-2. Turn the date range of each request into one row per day it covers (a request
-   ending before it starts covers none), flagging its end day. The range condition
-   becomes an equi-join on (Country, day), or on day alone for requests without a
-   country list; on the end day only midnight cells pass.
-3. Aggregate the joined cells per request (and Country, day or Description).
-
-The cells are staged once (checkpoint) because both joins read them.
+   time is exactly midnight), and those into month cells. The cell count is bounded
+   by countries x days x 2, not by lines, and the partial aggregate runs before the
+   shuffle. Both grains are staged once with a checkpoint.
+2. Cut each request's date range (clamped to the days with sales) into whole months,
+   the single days around them and its end day. The range condition becomes an
+   equi-join on (Country, grain, key), or on (grain, key) alone for requests without
+   a country list; on the end day only midnight cells pass. No range or cross join.
+3. Aggregate the joined cells per request (and Country or Description). The daily
+   chart joins day cells only, since its answer is per day.
 """
 
 from __future__ import annotations
