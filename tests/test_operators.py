@@ -250,3 +250,18 @@ def test_delivery_quality_matches_python_csv(spark, small):
         report = got[key]
         assert (report.Lines, report.DataRows, report.CleanRows) == (len(lines), data, clean), key
         assert report.RejectedRows == data - clean
+
+
+@pytest.mark.parametrize("name", ["monthly_sales", "daily_sales", "filter_dashboard", "dashboard_request_summary"])
+def test_answers_do_not_depend_on_session_time_zone(spark, small, name):
+    def snapshot():
+        df = getattr(jobs, name)(spark, small)
+        cols = [F.unix_micros(c).alias(n) if t == "timestamp" else F.col(n).cast("string") for n, t in df.dtypes for c in [F.col(n)]]
+        return sorted(map(tuple, df.select(*cols).collect()), key=str)
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
