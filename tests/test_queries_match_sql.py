@@ -42,6 +42,11 @@ CASES = {
     "request_sales_by_country": (jobs.request_sales_by_country, stored_requests.REQUEST_SALES_BY_COUNTRY_SQL, True),
     "request_top_products": (jobs.request_top_products, stored_requests.REQUEST_TOP_PRODUCTS_SQL, False),
     "request_daily_sales": (jobs.request_daily_sales, stored_requests.REQUEST_DAILY_SALES_SQL, True),
+    "request_country_month_sales": (
+        jobs.request_country_month_sales,
+        stored_requests.REQUEST_COUNTRY_MONTH_SALES_SQL,
+        False,
+    ),
     "duplicate_line_groups": (jobs.duplicate_line_groups, quality.DUPLICATE_LINE_GROUPS_SQL, False),
     "duplicate_deliveries": (jobs.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL, False),
     "raw_column_profile": (jobs.raw_column_profile, quality.RAW_COLUMN_PROFILE_SQL, False),

@@ -154,6 +154,10 @@ def request_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return stored_requests.request_top_products(_clean(spark, folder), dashboard_requests(spark, folder))
 
 
+def request_country_month_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_requests.request_country_month_sales(_clean(spark, folder), dashboard_requests(spark, folder))
+
+
 def request_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return stored_requests.request_daily_sales(_clean(spark, folder), dashboard_requests(spark, folder))
 

@@ -205,6 +205,20 @@ def request_sales_by_country(clean: DataFrame, requests: DataFrame) -> DataFrame
     )
 
 
+def request_country_month_sales(clean: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request, Country and calendar month with passing lines: revenue and line count.
+
+    The per-country trend grid of every stored request. Whole months come from month
+    cells and partial months from day cells; both fall in the month of their key.
+    """
+    month = F.trunc(F.col("Key"), "month")
+    return (
+        passing_spans(clean, requests)
+        .groupBy("request_id", "Country", F.year(month).alias("Year"), F.month(month).alias("Month"))
+        .agg(as_double(F.sum("Amount")).alias("Revenue"), F.sum("Lines").cast("long").alias("Lines"))
+    )
+
+
 def request_daily_sales(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and calendar day with passing lines: their revenue, in day order."""
     return (
@@ -263,6 +277,12 @@ FROM passing GROUP BY request_id, Country
 ORDER BY request_id, TotalAmount DESC, Country NULLS FIRST
 """
 
+REQUEST_COUNTRY_MONTH_SALES_SQL = f"""{_PASSING_CTE}
+SELECT request_id, Country, CAST(year(InvoiceDate) AS INTEGER) AS Year, CAST(month(InvoiceDate) AS INTEGER) AS Month,
+       CAST(sum(TotalAmount) AS DOUBLE) AS Revenue, CAST(count(*) AS BIGINT) AS Lines
+FROM passing GROUP BY ALL
+"""
+
 REQUEST_DAILY_SALES_SQL = f"""{_PASSING_CTE}
 SELECT request_id, CAST(InvoiceDate AS DATE) AS InvoiceDay, CAST(sum(TotalAmount) AS DOUBLE) AS TotalAmount
 FROM passing GROUP BY request_id, InvoiceDay ORDER BY request_id, InvoiceDay
