@@ -265,3 +265,9 @@ def test_answers_do_not_depend_on_session_time_zone(spark, small, name):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("name", ["frequent_item_pairs", "duplicate_deliveries", "request_top_products"])
+def test_no_pairwise_joins(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
