@@ -97,9 +97,11 @@ def read_rolled_text(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(F.col("day").alias("Day"), F.col("value").alias("Value"))
 
 
-def spool_events(spark: SparkSession, folder: str, clock: Column | None = None) -> DataFrame:
+def spool_events(
+    spark: SparkSession, folder: str, clock: Column | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Spool lines with file name, ingest time, 10-minute bucket and day label."""
-    return with_time_bucket(with_ingest_time(spool_lines(spark, folder), clock))
+    return with_time_bucket(with_ingest_time(spool_lines(spark, folder, max_files_per_trigger), clock))
 
 
 def start_spool_to_text(
@@ -109,6 +111,8 @@ def start_spool_to_text(
     checkpoint: str,
     clock: Column | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The whole spool flow: new files' lines, stamped and bucketed, rolled into day folders."""
-    return start_rolling_text_sink(spool_events(spark, spool_folder, clock), out_folder, checkpoint, trigger)
+    events = spool_events(spark, spool_folder, clock, max_files_per_trigger)
+    return start_rolling_text_sink(events, out_folder, checkpoint, trigger)
