@@ -218,7 +218,13 @@ def test_customer_upsert_adds_delivery(spark, drop, scratch):
 
 
 def test_export_round_trip(spark, drop, scratch):
-    clean = cleaning.clean_lines(files.scan_csv_header(spark, drop))
+    from tillroll.schema import RAW_SCHEMA
+
+    # A made-up line whose text has surrounding spaces, a line end and a quote.
+    odd = spark.createDataFrame(
+        [("2001", "Z9", ' two\nlines, "quoted" ', 1, "3/1/2011 9:00", 1.5, " 42", "Spain ")], RAW_SCHEMA
+    )
+    clean = cleaning.clean_lines(files.scan_csv_header(spark, drop).unionByName(odd))
     target = os.path.join(scratch, f"export-{uuid.uuid4().hex[:8]}")
     export.export_csv(clean, target)
     text = "".join(
