@@ -271,3 +271,12 @@ def test_answers_do_not_depend_on_session_time_zone(spark, small, name):
 def test_no_pairwise_joins(spark, small, name):
     plan = _plan(getattr(jobs, name)(spark, small))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_strip_qualifiers(spark):
+    from tillroll.functions.names import strip_qualifiers
+
+    df = spark.createDataFrame([(1, "a", 2.0)], "`db.t.invoiceno` int, `t.country` string, plain double")
+    out = strip_qualifiers(df)
+    assert out.columns == ["invoiceno", "country", "plain"]
+    assert tuple(out.first()) == (1, "a", 2.0)
