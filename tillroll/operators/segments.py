@@ -126,9 +126,14 @@ def kmeans_segments(clean: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled).transform(
         assembled
     )
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="Segment").fit(
-        scaled
-    )
+    # k-means passes over its input once per round; keep the features while it fits.
+    scaled.persist()
+    try:
+        model = KMeans(
+            k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="Segment"
+        ).fit(scaled)
+    finally:
+        scaled.unpersist()
     return model.transform(scaled).select(
         "CustomerID", "RecencyDays", "Frequency", "Monetary", F.col("Segment").cast("int").alias("Segment")
     )
