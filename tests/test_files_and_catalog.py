@@ -246,3 +246,13 @@ def test_midnight_end_day_rule(spark, drop):
     assert whole.count() == 5
     assert filter_dashboard(clean, [], dt.date(2010, 1, 1), dt.date(2012, 1, 1)).count() == 0
     assert filter_dashboard(clean, None, dt.date(2010, 1, 1), dt.date(2012, 1, 1)).count() == 9
+
+
+def test_export_splits_files(spark, drop, scratch):
+    clean = cleaning.clean_lines(files.scan_csv_header(spark, drop)).coalesce(1)
+    target = os.path.join(scratch, f"export-split-{uuid.uuid4().hex[:8]}")
+    export.export_csv(clean, target, max_rows_per_file=4)
+    parts = sorted(f for f in os.listdir(target) if f.endswith(".csv"))
+    sizes = [sum(1 for _ in open(os.path.join(target, f), encoding="utf-8")) - 1 for f in parts]
+    assert sum(sizes) == 10 and max(sizes) <= 4
+    assert export.read_export(spark, target).count() == 10

@@ -36,9 +36,16 @@ CSV_READ_OPTIONS = {
 }
 
 
-def export_csv(filtered: DataFrame, folder: str) -> None:
-    """Write the lines as UTF-8 CSV files with a header line into ``folder`` (replacing it)."""
-    filtered.select(*CLEAN_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+def export_csv(filtered: DataFrame, folder: str, max_rows_per_file: int | None = None) -> None:
+    """Write the lines as UTF-8 CSV files with a header line into ``folder`` (replacing it).
+
+    Each task writes its own files; ``max_rows_per_file`` splits them into files of at
+    most that many lines (each with its header) for downloads of bounded size.
+    """
+    writer = filtered.select(*CLEAN_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
+    writer.csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
