@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from tillroll.llm.mixing import repeats_by_source
+from tillroll.llm.mixing import mixed, source_targets, with_copies, word_count
 
 SCHEMA = "doc_id long, text string, source string, size int, target string"
 
@@ -24,6 +24,12 @@ def plain_targets(sizes):
     return target
 
 
+def repeats_by_source(docs):
+    sized = docs.withColumn("size", word_count(docs["text"]))
+    targets = source_targets(sized.groupBy("source").agg({"size": "sum"}).withColumnRenamed("sum(size)", "source_size"))
+    return with_copies(sized, targets)
+
+
 def test_targets_and_copies(spark):
     counts = {"a": 3000, "b": 10, "é": 700, "z": 40, None: 300, "empty": 0}
     rows = []
@@ -39,9 +45,12 @@ def test_targets_and_copies(spark):
         taken[r.source] += r.copies * r.size
     for source, target in targets.items():
         assert abs(taken[source] - target) <= 0.1 * target + 60
+    mix = Counter(r.doc_id for r in mixed(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert mix == Counter({r.doc_id: r.copies for r in result if r.copies})
     again = repeats_by_source(spark.createDataFrame(rows[::-1], SCHEMA)).collect()
-    assert sorted((r.id, r.copies) for r in again) == sorted((r.id, r.copies) for r in result)
+    assert sorted((r.doc_id, r.copies) for r in again) == sorted((r.doc_id, r.copies) for r in result)
 
 
 def test_empty_table(spark):
     assert repeats_by_source(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert mixed(spark.createDataFrame([], SCHEMA)).columns == ["doc_id", "text", "source", "size", "target"]

@@ -77,11 +77,11 @@ def with_next(docs: DataFrame, order: str, carried: list[str]) -> DataFrame:
     if tops:
         copied = F.element_at(F.map_from_arrays(F.array(*[F.lit(t[1]) for t in tops]), F.array(*[F.lit(a) for a in above])), F.col(order))
     places = F.array(F.struct(F.col("range"), F.lit(False).alias("copy")), F.struct(copied.alias("range"), F.lit(True).alias("copy")))
-    docs = docs.withColumn("place", F.explode(F.filter(places, lambda p: p["range"].isNotNull())))
-    window = Window.partitionBy("place.range").orderBy(F.col("place.copy"), F.col(order).desc())
-    for name in carried:
-        docs = docs.withColumn(f"next_{name}", F.lead(name).over(window))
-    return docs.where(~F.col("place.copy")).drop("range", "place")
+    place = F.explode(F.filter(places, lambda p: p["range"].isNotNull())).alias("place")
+    docs = docs.select(*[c for c in docs.columns if c != "range"], place).select("*", "place.range", "place.copy").drop("place")
+    window = Window.partitionBy("range").orderBy("copy", F.desc(order))  # one shuffle and sort for all columns
+    docs = docs.select("*", *[F.lead(name).over(window).alias(f"next_{name}") for name in carried])
+    return docs.where(~F.col("copy")).drop("range", "copy")
 
 
 def edited_copies(docs: DataFrame, scale: int = SCALE) -> DataFrame:

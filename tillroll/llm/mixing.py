@@ -40,29 +40,35 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     return weighed.select("source", "source_size", F.least(F.col("weight") * F.lit(share), most).alias("target"))
 
 
-def repeats_by_source(
-    docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: float = 3, seed: int = 17,
-    id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-) -> DataFrame:
-    """``id``, ``size`` (words), ``source``, ``source_size``, ``target`` and ``copies`` of each document.
+def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 17, id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes the document.
 
-    Null texts have no words; null sources form one source. Rows that share an id get the same draw.
+    ``targets`` comes from :func:`source_targets`. Columns of ``docs`` with these names are replaced;
+    rows that share an id get the same draw.
     """
-    rows = docs.select(
-        F.col(id_column).alias("id"), word_count(F.col(text_column)).alias("size"), F.col(source_column).cast("string").alias("source")
-    )
-    rows = written(rows, "sizes")
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats)
-    targets = targets.withColumnRenamed("source", "name")
+    targets = targets.withColumnRenamed("source", "name of source")
+    docs = docs.drop("source_size", "target", "copies")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) / F.lit(float(1 << 53))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-        "id", "size", "source", "source_size", "target", copies.alias("copies")
-    )
+    joined = docs.join(targets, docs[source_column].cast("string").eqNullSafe(F.col("name of source")))
+    return joined.withColumn("copies", copies).drop("name of source")
+
+
+def mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: float = 3, text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The training mix: every row of ``docs`` as often as its source's target asks, in the same columns.
+
+    Null texts have no words; null sources form one source. A source without words isn't taken.
+    """
+    sizes = docs.groupBy(F.col(source_column).cast("string").alias("source")).agg(F.sum(word_count(F.col(text_column))).alias("source_size"))
+    taken = with_copies(docs, source_targets(sizes, weights, most_repeats), source_column=source_column)
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy number")
+    return taken.select("*", repeated).select(*docs.columns)
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
-    result = repeats_by_source(read_table(spark, folder, "documents"))
-    return result.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    docs = written(docs, "sizes")
+    targets = source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")))
+    return with_copies(docs, targets).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

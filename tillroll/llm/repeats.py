@@ -213,8 +213,11 @@ def merged(spans: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(spans[new, 0].tolist(), reach[np.append(new[1:], len(spans)) - 1].tolist()))
 
 
-def with_spans(texts: DataFrame, windows: Windows, rewrite: Callable, schema: str) -> DataFrame:
-    """Every text with its merged spans: ``rewrite(id, text bytes, spans)`` returns a row of ``schema``."""
+def with_spans(texts: DataFrame, windows: Windows, rewrite: Callable, schema: str, beside: DataFrame | None = None) -> DataFrame:
+    """Every text with its merged spans: ``rewrite(id, text bytes, spans)`` returns a row of ``schema``.
+
+    ``beside`` has an ``id`` and a struct ``other``, which is then returned too.
+    """
     names = [x.split()[0] for x in schema.split(", ")]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,6 +231,10 @@ def with_spans(texts: DataFrame, windows: Windows, rewrite: Callable, schema: st
             first = np.append(0, np.cumsum(sizes))
             rows = [rewrite(ids[k], raw[offsets[k] : offsets[k + 1]], merged(flat[first[k] : first[k + 1]])) for k in range(len(ids))]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=names)
+                columns = [*(pa.array(x) for x in zip(*rows)), *batch.columns[3:]]
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, "other"][: len(columns)])
 
-    return texts.join(repeated(texts, windows), "id", "left").mapInArrow(apply, schema)
+    joined = texts.join(repeated(texts, windows), "id", "left")
+    if beside is None:
+        return joined.mapInArrow(apply, schema)
+    return joined.join(beside, "id").mapInArrow(apply, f"{schema}, other {beside.schema['other'].dataType.simpleString()}")

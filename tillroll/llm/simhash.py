@@ -200,3 +200,9 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     result = near_duplicates(read_table(spark, folder, "documents"))
     return result.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``; same columns."""
+    kept = near_duplicates(docs, shingle, distance).where("id = component").select(F.col("id").alias("doc_id")).distinct()
+    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
