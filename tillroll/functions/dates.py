@@ -93,7 +93,8 @@ def parse_iso_time(text: Column) -> Column:
     hours = F.coalesce(_int(F.substring(rest, 1, 2)), F.lit(0))
     minutes = F.coalesce(_int(F.substring(rest, 4, 2)), F.lit(0))
     whole = _wall_clock_utc(year, month, day, hours, minutes)
-    seconds = F.coalesce(F.substring(rest, 7, 40).try_cast("decimal(18,6)"), F.lit(0).cast("decimal(18,6)"))
+    # Digits after the microseconds are cut, so that 59.9999999 stays below 60.
+    seconds = F.coalesce(F.substring(rest, 7, 9).try_cast("decimal(18,6)"), F.lit(0).cast("decimal(18,6)"))
     micros = (seconds * 1_000_000).cast("long")
     made = F.when(seconds < 60, F.timestamp_micros(F.unix_micros(whole) + micros))
     return F.when(trimmed.rlike(ISO_TIME_PATTERN), made)

@@ -9,8 +9,8 @@ from tillroll.schema import AMOUNT_TYPE, PRICE_TYPE
 
 
 def price_at_4_decimals(price: Column) -> Column:
-    """The stored 32-bit price counted at 4 decimals (a stored 2.675 counts as 2.6750)."""
-    return price.cast(PRICE_TYPE)
+    """The stored 32-bit price counted at 4 decimals (a stored 2.675 counts as 2.6750); NULL if out of range."""
+    return price.try_cast(PRICE_TYPE)
 
 
 def unrounded_amount(quantity: Column, price: Column) -> Column:
@@ -21,10 +21,12 @@ def unrounded_amount(quantity: Column, price: Column) -> Column:
 def line_amount(quantity: Column, price: Column) -> Column:
     """Quantity times price rounded half away from zero to cents; NULL if either is NULL.
 
+    An amount too large for its column is NULL too, so one dirty price never fails a job.
+
     Decimal arithmetic keeps 1 x 2.675 at 2.68 and 80995 x 2.08 at 168469.60, which
     32-bit float arithmetic would get wrong, and makes sums exact in any order.
     """
-    return F.round(unrounded_amount(quantity, price), 2).cast(AMOUNT_TYPE)
+    return F.round(unrounded_amount(quantity, price), 2).try_cast(AMOUNT_TYPE)
 
 
 def as_double(total: Column) -> Column:

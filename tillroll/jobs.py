@@ -1,7 +1,8 @@
 """One function per query over a folder of Parquet tables: ``(spark, folder) -> DataFrame``.
 
-Each reads the tables it needs from ``folder`` and returns a lazy DataFrame over
-all of their rows; nothing is collected. Queries that need delivered files, a
+Each reads the tables it needs from ``folder`` and returns a DataFrame over all of their
+rows. Most are lazy; the stored-request, RFM, k-means and basket queries run Spark jobs
+while they are built. Queries that need delivered files, a
 catalog database or a stream are built from the functions in ``plans`` and
 ``streaming``, which take folders and table names as arguments.
 """

@@ -56,9 +56,17 @@ def _count_pairs(items: np.ndarray, baskets: np.ndarray, num_codes: int) -> tupl
     return np.concatenate(keys), np.concatenate(counts).astype(np.int64)
 
 
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One count for each distinct pair."""
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
+
+
 def _pair_counter(num_codes: int):
+    """Counts pairs over all batches of a task, holding at most about three entries per distinct pair and a batch."""
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key_parts, count_parts = [], []
+        key_parts, count_parts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         carry_baskets = np.empty(0, dtype=object)
         carry_items = np.empty(0, dtype=np.int64)
         for batch in batches:
@@ -73,15 +81,14 @@ def _pair_counter(num_codes: int):
             keys, counts = _count_pairs(items[:tail], baskets[:tail], num_codes)
             key_parts.append(keys)
             count_parts.append(counts)
+            if sum(map(len, key_parts[1:])) > len(key_parts[0]):
+                key_parts, count_parts = ([part] for part in _summed(key_parts, count_parts))
             carry_baskets, carry_items = baskets[tail:], items[tail:]
         keys, counts = _count_pairs(carry_items, carry_baskets, num_codes)
         key_parts.append(keys)
         count_parts.append(counts)
-        all_keys = np.concatenate(key_parts)
-        all_counts = np.concatenate(count_parts)
-        if len(all_keys):
-            uniq, inverse = np.unique(all_keys, return_inverse=True)
-            summed = np.bincount(inverse, weights=all_counts).astype(np.int64)
+        uniq, summed = _summed(key_parts, count_parts)
+        if len(uniq):
             yield pd.DataFrame({"a": uniq // num_codes, "b": uniq % num_codes, "n": summed})
 
     return count

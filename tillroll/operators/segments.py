@@ -103,12 +103,12 @@ def rfm_scores(clean: DataFrame) -> DataFrame:
     return by_m.select("CustomerID", "RecencyDays", "Frequency", "Monetary", "R", "F", "M")
 
 
-def kmeans_segments(clean: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
+def kmeans_segments(clean: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000, tol: float = 1e-6) -> DataFrame:
     """Cluster customers into ``k`` behaviour segments by recency, frequency and spend.
 
     Features are log-scaled and standardised; Spark ML's k-means (k-means|| start) runs
-    distributed and refines centres until they move less than ``tol`` or ``max_iter``
-    rounds pass. Segment is the cluster index.
+    distributed and refines centres until they move less than ``tol``; it raises if they still
+    do after ``max_iter`` rounds. Segment is the cluster index. Without any customer the result is empty.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -122,6 +122,8 @@ def kmeans_segments(clean: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
         F.log1p(F.col("Frequency").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.col("Monetary"), F.lit(0.0))).alias("_m"),
     )
+    if metrics.isEmpty():
+        return metrics.select("CustomerID", "RecencyDays", "Frequency", "Monetary", F.lit(0).alias("Segment"))
     assembled = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(metrics)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled).transform(
         assembled
@@ -132,6 +134,8 @@ def kmeans_segments(clean: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="Segment"
         ).fit(scaled)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"The segments were still changing after {max_iter} rounds")
     finally:
         scaled.unpersist()
     return model.transform(scaled).select(

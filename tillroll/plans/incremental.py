@@ -65,7 +65,10 @@ def _replace_partitions(merged: DataFrame, table: str) -> None:
 def upsert_customer_metrics(
     spark: SparkSession, delivery_clean: DataFrame, table: str, buckets: int = CUSTOMER_BUCKETS
 ) -> DataFrame:
-    """Merge a delivery's clean lines into the bucketed customer mart; return the mart's three columns.
+    """Merge a delivery's clean lines into the customer mart; return the mart's three columns.
+
+    A mart stored in hash buckets has only the touched buckets rewritten, one file each; a flat one,
+    as the publish job writes it, is replaced whole.
 
     Touched customers get the delivery's spend and line count added; new customers get
     rows; other customers keep theirs. Merging the same delivery twice counts it twice.
@@ -75,8 +78,12 @@ def upsert_customer_metrics(
         F.sum("TotalAmount").cast(_CENTS).alias("d_spend"),
         F.count("InvoiceNo").alias("d_lines"),
     ).withColumn("Bucket", customer_bucket(F.col("CustomerID"), buckets))
-    touched = delta.select("Bucket").distinct()
-    stored = spark.table(table).join(F.broadcast(touched), on="Bucket", how="left_semi")
+    stored = spark.table(table)
+    flat = "Bucket" not in stored.columns
+    if flat:
+        stored = stored.withColumn("Bucket", customer_bucket(F.col("CustomerID"), buckets))
+    else:
+        stored = stored.join(F.broadcast(delta.select("Bucket").distinct()), on="Bucket", how="left_semi")
     merged = (
         stored.alias("s")
         .join(
@@ -97,9 +104,14 @@ def upsert_customer_metrics(
             .alias("NumberOfTransactions"),
             F.coalesce(F.col("s.Bucket"), F.col("d.Bucket")).alias("Bucket"),
         )
-        .checkpoint(eager=True)
     )
-    _replace_partitions(merged, table)
+    if flat:
+        merged.drop("Bucket").checkpoint(eager=True).write.mode("overwrite").format("parquet").option(
+            "compression", "snappy"
+        ).saveAsTable(table)
+        spark.catalog.refreshTable(table)
+    else:
+        _replace_partitions(merged.checkpoint(eager=True).repartition("Bucket"), table)
     return spark.table(table).select("CustomerID", "TotalPurchases", "NumberOfTransactions")
 
 

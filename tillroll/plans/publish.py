@@ -20,10 +20,6 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.schema import CLEAN_TABLE, COUNTRY_MART, CUSTOMER_MART, MONTHLY_MART, PRODUCT_MART, RAW_TABLE
 from tillroll.sources.catalog import create_raw_table, create_sales_database, load_append, qualified
 
-# Descriptions whose UTF-8 text is at most this many bytes name their own directory; with
-# every byte escaped to three characters the name still fits the usual 255-byte limit.
-DESCRIPTION_DIRECTORY_BYTES = 80
-
 
 def _parquet_writer(df: DataFrame):
     return df.write.mode("overwrite").format("parquet").option("compression", "snappy")
@@ -74,14 +70,12 @@ def write_customer_mart(mart: DataFrame, table: str, by_customer: bool = True) -
 
 
 def description_directory(description) -> F.Column:
-    """The directory key of a description: the text itself when short, else its SHA-256.
+    """The directory key of a description: its SHA-256.
 
     Free-text descriptions can run to thousands of characters, longer than a directory
-    name may be, so long ones are named by digest; the Description column keeps the text.
+    name may be, so all are named by digest; the Description column keeps the text.
     """
-    return F.when(
-        F.octet_length(description) <= DESCRIPTION_DIRECTORY_BYTES, description
-    ).otherwise(F.concat(F.lit("sha256-"), F.sha2(description, 256)))
+    return F.sha2(description, 256)
 
 
 def write_product_mart(mart: DataFrame, table: str, by_description: bool = True) -> DataFrame:

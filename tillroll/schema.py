@@ -36,8 +36,9 @@ RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in RAW
 
 CLEAN_COLUMNS = RAW_COLUMNS + ["Month", "Year", "TotalAmount"]
 
-# Money: the stored 32-bit price is counted at 4 decimals, line amounts at cents.
-PRICE_TYPE = T.DecimalType(18, 4)
+# Money: the stored 32-bit price is counted at 4 decimals, line amounts at cents. The price
+# type is wide enough for any price whose line amount fits.
+PRICE_TYPE = T.DecimalType(26, 4)
 AMOUNT_TYPE = T.DecimalType(20, 2)
 
 CLEAN_SCHEMA = T.StructType(

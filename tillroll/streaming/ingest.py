@@ -15,7 +15,7 @@ makes each file name count once across stops and restarts. Sinks:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -107,6 +107,19 @@ def start_country_totals(
     )
 
 
+def dated_ahead(latest: Column | None = None) -> Column:
+    """Whether a line is dated more than a day after ``latest``, by default the time it is processed."""
+    latest = F.current_timestamp() if latest is None else latest
+    return F.coalesce(F.col("InvoiceDate") > latest + F.expr("INTERVAL 1 DAY"), F.lit(False))
+
+
+def start_ahead_dated_lines(
+    spark: SparkSession, drop_folder: str, path: str, checkpoint: str, latest: Column | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the clean lines that :func:`start_daily_sales` sets aside as dated ahead to ``path``, for correction."""
+    return start_parquet_append(clean_lines(csv_file_stream(spark, drop_folder)).filter(dated_ahead(latest)), path, checkpoint, trigger)
+
+
 def start_daily_sales(
     spark: SparkSession,
     drop_folder: str,
@@ -114,17 +127,19 @@ def start_daily_sales(
     checkpoint: str,
     lateness: str = ALLOWED_LATENESS,
     trigger: dict | None = None,
+    latest: Column | None = None,
 ) -> StreamingQuery:
     """Daily revenue in one-day event-time windows over arriving lines.
 
     Lines later than the watermark (the latest invoice time seen minus ``lateness``) are
     dropped by design, which is what keeps the state bounded. Lines without a parsed
-    date have no day and are not counted. Each batch rewrites the day partitions it
+    date have no day and are not counted, nor are lines dated ahead (see :func:`dated_ahead`):
+    one mistyped year would move the watermark past every real sale. Each batch rewrites the day partitions it
     changed, so the published table holds the current total of every day.
     """
     daily = (
         clean_lines(csv_file_stream(spark, drop_folder))
-        .filter(F.col("InvoiceDate").isNotNull())
+        .filter(F.col("InvoiceDate").isNotNull() & ~dated_ahead(latest))
         .withWatermark("InvoiceDate", lateness)
         .groupBy(F.window("InvoiceDate", "1 day"))
         .agg(F.sum("TotalAmount").alias("TotalExact"), F.count(F.lit(1)).alias("Lines"))

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import day_label, floor_minutes
 
-# How long a seen file name is remembered. Names are remembered for as long as this, so
-# a same-name copy arriving within it is ignored rather than read again.
-SEEN_FILE_MEMORY = "3650d"
+# Files this much older than the newest one would be passed over, and their names forgotten. A
+# thousand years covers every modification time, 1970 included, so each name is taken exactly once.
+SEEN_FILE_MEMORY = "365000d"
 ROLL_LINES = 5000
 ROLL_INTERVAL = "1800 seconds"
 BUCKET_MINUTES = 10
