@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import gzip
 import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.sources import files
 from tillroll.streaming import ingest, spool
 
 NOW = ingest.AVAILABLE_NOW
@@ -136,3 +138,18 @@ def test_daily_sales_windows(spark, paths, scratch):
     _run(ingest.start_daily_sales(spark, paths["spool"], out, out + "-checkpoint", trigger=NOW))
     got = {str(r.InvoiceDay): (r.TotalAmount, r.Lines) for r in ingest.read_daily_sales(spark, out).collect()}
     assert got == {"2024-01-02": (7.0, 3), "2024-01-03": (1.25, 1)}
+
+
+def test_byte_order_marks_and_compressed_files(spark, paths):
+    # Made-up lines with a mark at the start, inside and in an empty first line.
+    contents = {"a.csv": "﻿one\r\n\ntwo\n", "b c.txt": "\nx﻿", "c.csv": "", "d.csv": "﻿\n\n"}
+    for name, text in contents.items():
+        with open(os.path.join(paths["spool"], name), "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    with gzip.open(os.path.join(paths["spool"], "e.csv.gz"), "wt") as handle:
+        handle.write("packed\nlines")
+    for _ in range(2):
+        _run(spool.start_spool_to_text(spark, paths["spool"], paths["out"], paths["checkpoint"], trigger=NOW))
+    back = sorted(r.Value for r in spool.read_rolled_text(spark, paths["out"]).collect())
+    assert back == sorted(["﻿one", "", "two", "", "x﻿", "﻿", "", "packed", "lines"])
+    assert sorted(r.InvoiceNo for r in files.scan_delimited(spark, os.path.join(paths["spool"], "e.csv.gz")).collect()) == ["lines", "packed"]

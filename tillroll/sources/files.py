@@ -31,6 +31,8 @@ def _null_marker(field: Column) -> Column:
     return F.when(field != F.lit("\\N"), field)
 
 
+#: Endings of compressed files.
+COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 BYTE_ORDER_MARK = "\ufeff"
 
 # Files with at most this many byte-order marks have their marks restored by a broadcast join.
@@ -43,7 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines split at \\n; a trailing \\r is removed. Hadoop's line reader silently drops a
     UTF-8 byte-order mark at the start of a file; it is put back on that file's first
     line. A file had one when its size exceeds its lines' bytes plus separators by the
-    mark's three bytes, and its first line is the first row read from its first split,
+    mark's three bytes (which a compressed file can't show), and its first line is the first row read from its first split,
     so only a per-file aggregate and a join against the (few) marked files are needed.
     """
     read = spark.read.option("lineSep", "\n").text(path).select(
@@ -60,7 +62,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.min(F.when(F.col("_start") == 0, F.col("_row"))).alias("_first"),
     )
     unexplained = F.col("_size") - F.col("_bytes") - (F.col("_lines") - 1)
-    marked = per_file.filter(unexplained >= 3).select(
+    marked = per_file.filter((unexplained >= 3) & ~F.col("_file").rlike(COMPRESSED_NAME)).select(
         "_file", F.col("_first").alias("_row"), F.lit(True).alias("_mark")
     )
     if marked.count() <= BROADCAST_MARKED_FILES:

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.functions.dates import day_label, floor_minutes
+from tillroll.sources.files import COMPRESSED_NAME
 
 # Files this much older than the newest one would be passed over, and their names forgotten. A
 # thousand years covers every modification time, 1970 included, so each name is taken exactly once.
@@ -32,20 +33,38 @@ def file_name_as_delivered(name: Column) -> Column:
     return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
 
 
+#: Files with these endings are unpacked by the text source.
+COMPRESSED = "*.{gz,bz2,deflate,lz4,snappy,zst}"
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+def lines_as_written(content: Column) -> Column:
+    """One row for each line of a file's content, a byte-order mark at its start included."""
+    pieces = F.split(content.cast("string"), "\n", -1)
+    return F.explode(F.when(F.element_at(pieces, -1) == "", F.slice(pieces, F.lit(1), F.size(pieces) - 1)).otherwise(pieces))
+
+
 def spool_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one row per line of each new file: value, file (its name), file_modified.
 
     The line end (\\n or \\r\\n) is in no value; header and blank lines are events too.
     ``max_files_per_trigger`` bounds each micro-batch (back-pressure).
+
+    Spark's text source drops a byte-order mark, so a file is taken as a whole and cut into lines in
+    its task, which must hold it (spool files are rolled at a size; Spark allows up to 2 GB). Compressed files
+    do come from the text source, without their mark.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", SEEN_FILE_MEMORY)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(folder)
-    return stream.select(
-        F.regexp_replace(F.col("value"), "\r$", "").alias("value"),
-        file_name_as_delivered(F.col("_metadata.file_name")).alias("file"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
+
+    def source(kind: str) -> DataStreamReader:
+        reader = spark.readStream.format(kind).option("maxFileAge", SEEN_FILE_MEMORY)
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
+
+    name, landed = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time").alias("file_modified")
+    whole = source("binaryFile").schema(BINARY_FILE).load(folder).where(~name.rlike(COMPRESSED_NAME))
+    plain = whole.select(name.alias("file"), landed, lines_as_written(F.col("content")).alias("value"))
+    packed = source("text").option("lineSep", "\n").option("pathGlobFilter", COMPRESSED).load(folder)
+    return plain.unionByName(packed.select(name.alias("file"), landed, "value")).select(
+        F.regexp_replace("value", "\r$", "").alias("value"), file_name_as_delivered(F.col("file")).alias("file"), "file_modified"
     )
 
 
@@ -93,8 +112,9 @@ def start_rolling_text_sink(
 
 def read_rolled_text(spark: SparkSession, folder: str) -> DataFrame:
     """Read written text files back: one row per line with its Day folder label and Value."""
-    rows = spark.read.schema("value string, day string").text(folder)
-    return rows.select(F.col("day").alias("Day"), F.col("value").alias("Value"))
+    files = spark.read.format("binaryFile").load(folder)
+    day = F.regexp_extract("path", r"/day=([^/]+)/[^/]*$", 1)
+    return files.select(day.alias("Day"), lines_as_written(F.col("content")).alias("Value"))
 
 
 def spool_events(
