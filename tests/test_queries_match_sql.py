@@ -56,6 +56,7 @@ CASES = {
         False,
     ),
     "country_spelling_variants": (jobs.country_spelling_variants, quality.COUNTRY_SPELLING_VARIANTS_SQL, False),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, segments.COHORT_RETENTION_SQL, False),
     "customer_rfm_scores": (jobs.customer_rfm_scores, segments.CUSTOMER_RFM_SCORES_SQL, False),
     "frequent_item_pairs": (jobs.frequent_item_pairs, baskets.FREQUENT_ITEM_PAIRS_SQL, False),
 }

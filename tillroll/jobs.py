@@ -191,6 +191,10 @@ def country_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 # Customers, baskets and sketches
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.cohort_retention(_clean(spark, folder))
+
+
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return segments.rfm_scores(_clean(spark, folder))
 

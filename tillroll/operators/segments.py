@@ -143,7 +143,41 @@ def kmeans_segments(clean: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     )
 
 
-# Reference SQL (DuckDB, over a view named invoice_lines) for the RFM scores.
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy in later months, and what they spend.
+
+    Lines without a customer or a date are left out. Lines are summed per customer and month first,
+    so later steps see at most one row for each, however much one account buys.
+    """
+    months = (
+        clean.filter(F.col("CustomerID").isNotNull() & (F.col("CustomerID") != "") & F.col("InvoiceDate").isNotNull())
+        .groupBy("CustomerID", F.trunc(utc_date(F.col("InvoiceDate")), "month").alias("Month"))
+        .agg(F.sum("TotalAmount").alias("Amount"))
+        .withColumn("CohortMonth", F.min("Month").over(Window.partitionBy("CustomerID")))
+    )
+    since = (F.year("Month") - F.year("CohortMonth")) * 12 + F.month("Month") - F.month("CohortMonth")
+    cohorts = months.groupBy("CohortMonth", since.cast("int").alias("MonthsSince")).agg(
+        F.count(F.lit(1)).alias("Customers"), as_double(F.sum("Amount")).alias("Revenue")
+    )
+    everyone = F.max(F.when(F.col("MonthsSince") == 0, F.col("Customers"))).over(Window.partitionBy("CohortMonth"))
+    return cohorts.withColumn("Retention", F.col("Customers") / everyone)
+
+
+# Reference SQL (DuckDB, over a view named invoice_lines) for the cohorts and the RFM scores.
+COHORT_RETENTION_SQL = f"""WITH clean AS ({CLEAN_LINES_SQL}),
+base AS (
+  SELECT CustomerID, TotalAmount, CAST(date_trunc('month', InvoiceDate) AS DATE) AS Month FROM clean
+  WHERE CustomerID IS NOT NULL AND CustomerID <> '' AND InvoiceDate IS NOT NULL
+),
+firsts AS (SELECT CustomerID, min(Month) AS CohortMonth FROM base GROUP BY CustomerID),
+sizes AS (SELECT CohortMonth, count(*) AS n FROM firsts GROUP BY CohortMonth)
+SELECT CohortMonth, CAST(datediff('month', CohortMonth, Month) AS INTEGER) AS MonthsSince,
+  CAST(count(DISTINCT CustomerID) AS BIGINT) AS Customers, CAST(sum(TotalAmount) AS DOUBLE) AS Revenue,
+  CAST(count(DISTINCT CustomerID) AS DOUBLE) / any_value(n) AS Retention
+FROM base JOIN firsts USING (CustomerID) JOIN sizes USING (CohortMonth)
+GROUP BY CohortMonth, Month
+"""
+
 CUSTOMER_RFM_SCORES_SQL = f"""WITH clean AS ({CLEAN_LINES_SQL}),
 base AS (
   SELECT CustomerID, InvoiceNo, TotalAmount, CAST(InvoiceDate AS DATE) AS Day FROM clean
