@@ -6,7 +6,6 @@ import random
 from collections import Counter
 from math import log10
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,34 +25,55 @@ def split(text):
     return ["".join(c.lower() if "A" <= c <= "Z" else c for c in w) for w in (text or "").split()] + [""]
 
 
+def plain_model(texts):
+    """The probability of a word after another, written as the recursion it is."""
+    words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(["", *t], t))
+    total = sum(words.values())
+    of_words, of_pairs = katz.discounts(Counter(words.values())), katz.discounts(Counter(pairs.values()))
+    discounted = lambda n, factor: n * (factor[n] if n <= katz.DISCOUNTED else 1)
+    freed = total - sum(discounted(n, of_words) for n in words.values())
+    if freed < 1e-9:
+        freed, total = 1, total + 1
+    followers = {}
+    for (h, w), n in pairs.items():
+        if n >= katz.LEAST_PAIRS:
+            followers.setdefault(h, {})[w] = discounted(n, of_pairs) / words[h]
+    for h, after in followers.items():
+        excess = max(1, sum(after.values()) * (words[h] + 1) / words[h])
+        followers[h] = {w: share / excess for w, share in after.items()}
+    alone = lambda w: (discounted(words[w], of_words) if w in words else freed) / total
+
+    def weight(h):
+        after = followers.get(h, {})
+        return (1 - sum(after.values())) / (1 - sum(map(alone, after)))
+
+    weights = {h: weight(h) for h in followers}
+    return lambda h, w: followers.get(h, {}).get(w) or weights.get(h, 1) * alone(w)
+
+
 @pytest.mark.parametrize("common", [2.0**-20, 0.002, 0.5, 2.0])
 def test_counts_and_base_scores(spark, monkeypatch, common):
     monkeypatch.setattr(katz, "COMMON", common)
     rows = made_up_rows()
     trained = Counter(w for k, t, *_ in rows if k % 5 and k < 900 for w in split(t))
     total, distinct = sum(trained.values()), len(trained)
+    expected = plain_model([split(t) for k, t, *_ in rows if k % 5 and k < 900])
+    expected_score = lambda words: sum(log10(expected(h, w)) for h, w in zip(["", *words], words))
     result = {r.id: r for r in katz.score_texts(spark.createDataFrame(rows, SCHEMA), (F.col("doc_id") % 5 != 0) & (F.col("doc_id") < 900)).collect()}
     assert len(result) == len(rows)
     for key, text, *_ in rows:
         words, r = split(text), result[key]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in trained for w in words), total)
         assert abs(r.base_score - sum(log10((trained[w] + 1) / (total + 1) / (distinct + 1)) for w in words)) < 1e-6
-        assert r.score < 0
+        assert abs(r.score - expected_score(words)) < 1e-6
     assert sum(r.score for r in result.values()) > sum(r.base_score for r in result.values())
 
 
-def test_probabilities_sum_to_one(spark):
-    texts = spark.createDataFrame(made_up_rows(), SCHEMA).select(F.coalesce("text", F.lit("")).alias("text"))
-    model, words = katz.learn(texts)
-    counts = {r.key: r.n for r in words.collect()}
-    keys = np.array(list(counts), np.int64).view(np.uint64)
-    shares = model.share(np.array(list(counts.values())))
-    assert abs(shares.sum() + model.by_count[0] - 1) < 1e-9
-    assert len(model.pairs) > 50
-    for at in range(0, len(model.words), 50):
-        place, paired = katz.find(model.pairs, katz.pair_keys(np.full(len(keys), model.words[at]), keys))
-        after = np.where(paired, model.pair_shares[place], model.weights[at] * shares)
-        assert abs(after.sum() + model.weights[at] * model.by_count[0] - 1) < 1e-9
+def test_probabilities_sum_to_one():
+    texts = [split(t) for _, t, *_ in made_up_rows()]
+    probability, words = plain_model(texts), {w for t in texts for w in t}
+    for context in [*sorted(words)[:20], "w1", "w2", "", "not a word"]:
+        assert abs(sum(probability(context, w) for w in words) + probability(context, "not a word") - 1) < 1e-9
 
 
 def test_empty_tables(spark):

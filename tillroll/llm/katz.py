@@ -3,10 +3,11 @@
 Counts are discounted after Good and Turing; what the discounts free goes to the words that don't
 follow a context in the model, by back-off weights under which each context's probabilities sum to 1.
 
-All counts are taken over all training texts. The word counts are a table partitioned by word. Words
-and word pairs with a share of at least ``COMMON`` of the tokens, of which there can't be more than
-``1 / COMMON``, go to every task, so most tokens are scored where the text is read. Only rarer words
-are looked up by a join; none of them is frequent enough to make a hot key.
+A text's log probability is a sum over its tokens of ``log share(word) + log weight(word)``, as if every
+word backed off, plus a correction for each word pair that the model knows. Both are tables partitioned by
+word and by pair, which grow with the corpus. Words and pairs with a share of at least ``COMMON`` of the
+tokens, of which there can't be more than ``1 / COMMON``, also go to every task. They are scored where the
+text is read; the others are looked up by a join, in which none is frequent enough to make a hot key.
 """
 
 from __future__ import annotations
@@ -22,17 +23,21 @@ from pyspark.sql import functions as F
 from tillroll.llm import arrays
 from tillroll.llm.common import read_table, written
 
-COMMON = 2.0**-20
+COMMON = 2.0**-22
 #: Counts up to this are discounted, higher ones are taken as they are.
 DISCOUNTED = 5
+#: Pairs seen less often are left to back-off, as Katz proposed for pairs seen once.
+LEAST_PAIRS = 2
 #: Stands after the last word of a text, and before the first.
 END = np.uint64(0x5EED)
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
+#: Marks the codes of words and pairs that aren't places in the list of common words.
+HASHED = np.uint64(1 << 63)
 
 
 @dataclass
 class Model:
-    """Shares of words, by count, and of common word pairs; keys are sorted hashes."""
+    """What every task gets: common words and pairs, by sorted keys, and the shares of rare counts."""
 
     total: int  # training tokens
     distinct: int
@@ -40,13 +45,16 @@ class Model:
     scale: float  # of higher counts
     words: np.ndarray
     counts: np.ndarray
-    weights: np.ndarray  # back-off weight of each common word as a context
+    word_logs: np.ndarray  # of each common word's share and its weight as a context
     pairs: np.ndarray
-    pair_shares: np.ndarray  # probability of the second word after the first
+    pair_logs: np.ndarray  # correction of each common pair
 
-    def share(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of words with these counts, whatever comes before."""
-        return np.where(counts > DISCOUNTED, counts * self.scale, self.by_count[np.minimum(counts, DISCOUNTED)])
+    def share(self, count: Column) -> Column:
+        """Probability of a word with this count, whatever comes before."""
+        share = count * F.lit(self.scale)
+        for n in range(1, DISCOUNTED + 1):
+            share = F.when(count == n, F.lit(float(self.by_count[n]))).otherwise(share)
+        return share
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -61,8 +69,20 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return arrays.mixed(first * np.uint64(arrays.BASE) + second)
+def codes(words: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's place among the common words, or else its marked hash; and whether it is common."""
+    at, known = find(words, sequence)
+    return np.where(known, at.astype(np.uint64), sequence | HASHED), known
+
+
+def pair_keys(code: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key of each token with the one before it, that one's code, and whether both are common.
+
+    Keys of common words hold both places, others are marked hashes.
+    """
+    before, both = np.roll(code, 1), known & np.roll(known, 1)
+    hashed = arrays.mixed(before * np.uint64(arrays.BASE) + code) | HASHED
+    return np.where(both, (before << np.uint64(32)) | code, hashed), before, both
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,95 +115,136 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(common: object) -> Callable:
-    """Pairs of common words, as places in the list of common words."""
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
             for _, sequence, _ in tokens(batch):
-                at, known = find(common.value, sequence)
-                before, known_before = np.roll(at, 1), np.roll(known, 1)
-                both = known & known_before
-                found.append((before[both].astype(np.uint64) << np.uint64(32)) | at[both].astype(np.uint64))
-            if found:
-                yield _counted(found)
+                code, known = codes(common.value, sequence)
+                key, before, both = pair_keys(code, known)
+                key, first, n = np.unique(key, return_index=True, return_counts=True)
+                apart = lambda code: np.where(both[first], np.uint64(0), code[first]).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "n": n, "first": apart(before), "second": apart(code)})
 
     return count
 
 
+def _looked_up(rows: DataFrame, code: str, table: DataFrame) -> DataFrame:
+    """Inner join on a word's code; common words, which can be hot keys, are broadcast."""
+    common = rows.where(F.col(code) >= 0).join(F.broadcast(table.where(F.col(code) >= 0)), code)
+    return common.unionByName(rows.where(F.col(code) < 0).join(table.where(F.col(code) < 0), code))
+
+
+def _small_counts(table: DataFrame) -> dict[int, int]:
+    return {r[0]: r[1] for r in table.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+
+
 def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the texts' words, and the table ``key``, ``n`` of all word counts."""
-    context = texts.sparkSession.sparkContext
+    """The model's common part, and the table of all other words and pairs.
+
+    The table has ``key``, ``n`` (a word's count, 0 for pairs) and ``log``: for words, of share and weight
+    against the share of unknown words; for pairs, of their probability against that of backing off.
+    """
+    spark = texts.sparkSession
     words = written(texts.mapInArrow(_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    few = lambda t: {r[0]: r[1] for r in t.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    small = few(words)
+    small = _small_counts(words)
     factor = discounts(small)
     freed = sum((1 - factor[r]) * r * small.get(r, 0) for r in range(1, DISCOUNTED + 1)) or 1.0
     mass = total if freed != 1.0 else total + 1  # without discounts, one more token stands for unknown words
     by_count = factor * np.arange(DISCOUNTED + 1) / max(mass, 1)
     by_count[0] = freed / max(mass, 1)
 
-    common = words.where(F.col("n") >= F.lit(COMMON * total)).toArrow()
+    is_common = F.col("n") >= F.lit(COMMON * total)
+    common = words.where(is_common).toArrow()
     keys, counts = common.column("key").to_numpy().view(np.uint64), common.column("n").to_numpy()
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
-    pairs = texts.mapInArrow(_pairs(context.broadcast(keys)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pairs = written(pairs, "pair-counts")
-    factor = discounts(few(pairs))
-    seen = pairs.where(F.col("n") >= F.lit(max(2.0, COMMON * total))).toArrow()
-    pair, n = seen.column("key").to_numpy().view(np.uint64), seen.column("n").to_numpy()
-    first, second = (pair >> np.uint64(32)).astype(np.int64), (pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
-
-    model = Model(total, distinct, by_count, 1 / max(mass, 1), keys, counts, np.ones(len(keys)), keys[:0], np.zeros(0))
-    share = np.where(n > DISCOUNTED, 1.0, factor[np.minimum(n, DISCOUNTED)]) * n / counts[first]
-    used = np.bincount(first, share, len(keys))
-    least = 1 / (counts + 1)  # always left for other words
-    shrink = np.where(used > 1 - least, (1 - least) / np.maximum(used, 1e-300), 1.0)
-    share, used = share * shrink[first], used * shrink
-    model.weights = (1 - used) / np.maximum(1 - np.bincount(first, model.share(counts[second]), len(keys)), 1e-300)
-    hashed = pair_keys(keys[first], keys[second])
-    order = np.argsort(hashed)
-    model.pairs, model.pair_shares = hashed[order], share[order]
-    return model, words
+    model = Model(total, distinct, by_count, 1 / max(mass, 1), keys, counts, np.zeros(len(keys)), keys[:0], np.zeros(0))
+    places = spark.createDataFrame(pa.table({"code": np.arange(len(keys)), "count": counts}), "code long, count long")
+    rare = words.where(~is_common).select(F.col("key").bitwiseOR(F.lit(-(1 << 63))).alias("code"), F.col("n").alias("count"))
+    coded = places.unionByName(rare)
+
+    pairs = texts.mapInArrow(_pairs(spark.sparkContext.broadcast(keys)), "key long, n long, first long, second long")
+    pairs = pairs.groupBy("key").agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("second").alias("second"))
+    pairs = written(pairs.where(F.col("n") >= LEAST_PAIRS), "pair-counts")
+    small = _small_counts(pairs)
+    if LEAST_PAIRS == 2:  # every token ends one pair, so those left over are the pairs seen once
+        small[1] = total - (pairs.agg(F.sum("n")).first()[0] or 0)
+    factor = discounts(small)
+    discounted = F.col("n").cast("double")
+    for n in range(1, DISCOUNTED + 1):
+        discounted = F.when(F.col("n") == n, F.lit(float(n * factor[n]))).otherwise(discounted)
+    packed, key = F.col("key") >= 0, F.col("key")
+    pairs = pairs.select(
+        "key",
+        "n",
+        discounted.alias("discounted"),
+        F.when(packed, F.shiftright(key, 32)).otherwise(F.col("first")).alias("first"),
+        F.when(packed, key.bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(F.col("second")).alias("second"),
+    )
+    pairs = _looked_up(pairs, "second", coded.select(F.col("code").alias("second"), model.share(F.col("count")).alias("share")))
+
+    contexts = pairs.groupBy("first").agg(F.sum("discounted").alias("used"), F.sum("share").alias("lower"))
+    contexts = _looked_up(contexts, "first", coded.withColumnRenamed("code", "first"))
+    most = F.col("count") / (F.col("count") + 1)  # the rest is always left for other words
+    contexts = contexts.withColumn("scale", F.least(1 / F.col("count"), most / F.col("used")))
+    weight = (1 - F.col("used") * F.col("scale")) / F.greatest(1 - F.col("lower"), F.lit(1e-300))
+    contexts = written(contexts.select("first", "scale", F.log10(weight).alias("weight")), "context-weights")
+
+    correction = F.log10(F.col("discounted") * F.col("scale")) - F.col("weight") - F.log10("share")
+    pairs = written(_looked_up(pairs, "first", contexts).select("key", "n", correction.alias("log")), "pair-values")
+
+    weights = contexts.where(F.col("first") >= 0).toArrow()
+    model.word_logs = np.log10(np.where(counts > DISCOUNTED, counts * model.scale, by_count[np.minimum(counts, DISCOUNTED)]))
+    model.word_logs[weights.column("first").to_numpy()] += weights.column("weight").to_numpy()
+    common = pairs.where(is_common).toArrow()
+    keys = common.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    model.pairs, model.pair_logs = keys[order], common.column("log").to_numpy()[order]
+
+    log = F.log10(model.share(F.col("count"))) + F.coalesce("weight", F.lit(0.0)) - F.lit(float(np.log10(by_count[0])))
+    rare = rare.join(contexts.where(F.col("first") < 0), F.col("code") == F.col("first"), "left")
+    rare = rare.select(F.col("code").alias("key"), F.col("count").alias("n"), log.alias("log"))
+    return model, pairs.where(~is_common).select("key", F.lit(0).cast("long").alias("n"), "log").unionByName(rare)
 
 
 def _scored(shared: object) -> Callable:
-    """A row for each text with what is known at once, and one for each rare word in it."""
+    """A row for each text with what is known at once, and one for each rare word or pair in it."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Model = shared.value
+        unknown = np.log10(model.by_count[0])
         for batch in batches:
             ids = arrays.numbers(batch.column("id"))
             for row, sequence, sizes in tokens(batch):
                 text = np.repeat(np.arange(len(sizes)), sizes)
-                at, known = find(model.words, sequence)
-                count = np.where(known, model.counts[at], 0) if len(model.words) else np.zeros(len(at), np.int64)
-                before, usual = np.roll(at, 1), np.roll(known, 1)
-                place, paired = find(model.pairs, pair_keys(np.roll(sequence, 1), sequence))
-                log = np.log10(np.where(known, model.share(count), 1.0))
-                log += np.log10(np.where(usual, model.weights[before], 1.0)) if len(model.words) else 0
-                if paired.any():
-                    log[paired] = np.log10(model.pair_shares[place[paired]])
+                code, known = codes(model.words, sequence)
+                key = pair_keys(code, known)[0]
+                place, paired = find(model.pairs, key)
+                count, log = np.zeros(len(text)), np.full(len(text), unknown)
+                count[known] = model.counts[code[known].astype(np.int64)]
+                log[known] = model.word_logs[code[known].astype(np.int64)]
+                log[paired] += model.pair_logs[place[paired]]
                 each = lambda values: np.bincount(text, values, len(sizes))
-                own, none = ids[row : row + len(sizes)], np.zeros(len(sizes), np.int64)
-                rare = np.flatnonzero(~known)
-                order = rare[np.lexsort((sequence[rare], text[rare]))]
+                own = ids[row : row + len(sizes)]
+
+                wanted = np.concatenate([code[~known], key[~paired]])
+                holder = np.concatenate([text[~known], text[~paired]])
+                order = np.lexsort((wanted, holder))
+                wanted, holder = wanted[order], holder[order]
                 new = np.ones(len(order), bool)
-                new[1:] = (sequence[order][1:] != sequence[order][:-1]) | (text[order][1:] != text[order][:-1])
+                new[1:] = (wanted[1:] != wanted[:-1]) | (holder[1:] != holder[:-1])
                 start = np.flatnonzero(new)
                 n = np.diff(np.append(start, len(order)))
-                word, holder = sequence[order[start]], text[order[start]]
-                zero = np.zeros(len(n))
+                filled = lambda values: np.concatenate([values, np.zeros(len(n), values.dtype)])
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "id": np.concatenate([own, own[holder]]),
-                        "key": np.concatenate([arrays.mixed(own.view(np.uint64)), word]).view(np.int64),
-                        "rare": np.concatenate([none, n]),
-                        "tokens": np.concatenate([sizes, np.zeros(len(n), np.int64)]),
-                        "known": np.concatenate([each(known).astype(np.int64), np.zeros(len(n), np.int64)]),
-                        "base": np.concatenate([each(np.log10(count + 1.0)), zero]),
-                        "log": np.concatenate([each(log), zero]),
+                        "key": np.concatenate([arrays.mixed(own.view(np.uint64)), wanted[start]]).view(np.int64),
+                        "id": np.concatenate([own, own[holder[start]]]),
+                        "times": np.concatenate([np.zeros(len(own), np.int64), n]),
+                        "tokens": filled(sizes),
+                        "known": filled(each(known).astype(np.int64)),
+                        "base": filled(each(np.log10(count + 1.0))),
+                        "log": filled(each(log)),
                     }
                 )
 
@@ -200,21 +261,20 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
     """
     docs = docs.where(F.col(id_column).isNotNull())
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    model, words = learn(docs.where(learned).select(text))
+    model, others = learn(docs.where(learned).select(text))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text)
-    schema = "id long, key long, rare long, tokens long, known long, base double, log double"
-    rows = rows.mapInArrow(_scored(docs.sparkSession.sparkContext.broadcast(model)), schema).join(words, "key", "left")
-    share = F.col("n") * F.lit(model.scale)
-    for count in range(1, DISCOUNTED + 1):
-        share = F.when(F.col("n") == count, F.lit(float(model.by_count[count]))).otherwise(share)
-    share = F.coalesce(share, F.lit(float(model.by_count[0])))
+    schema = "key long, id long, times long, tokens long, known long, base double, log double"
+    rows = rows.mapInArrow(_scored(docs.sparkSession.sparkContext.broadcast(model)), schema)
+    others = others.select("key", "n", F.col("log").alias("gain"))
+    found = rows.join(others, "key", "left").where((F.col("tokens") > 0) | F.col("gain").isNotNull())
+    n, gain = F.coalesce("n", F.lit(0)), F.coalesce("gain", F.lit(0.0))
     usual = float(np.log10(model.total + 1.0) + np.log10(model.distinct + 1.0))
-    return rows.groupBy("id").agg(
+    return found.groupBy("id").agg(
         F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(F.col("n").isNotNull(), F.col("rare")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.col("rare") * F.log10(F.coalesce("n", F.lit(0)) + 1.0) - F.col("tokens") * usual).alias("base_score"),
-        F.sum(F.col("log") + F.col("rare") * F.log10(share)).alias("score"),
+        F.sum(F.col("base") + F.col("times") * F.log10(n + 1.0) - F.col("tokens") * usual).alias("base_score"),
+        F.sum(F.col("log") + F.col("times") * gain).alias("score"),
     )
 
 
