@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same
 
 from tillroll import jobs
-from tillroll.operators import baskets, cleaning, dashboard, filters, marts, quality, segments, stored_requests
+from tillroll.operators import baskets, cleaning, dashboard, demand, filters, marts, quality, returns, segments, stored_requests
 
 # (query, reference SQL, whether row order is part of the answer)
 CASES = {
@@ -59,6 +59,8 @@ CASES = {
     "customer_cohort_retention": (jobs.customer_cohort_retention, segments.COHORT_RETENTION_SQL, False),
     "customer_rfm_scores": (jobs.customer_rfm_scores, segments.CUSTOMER_RFM_SCORES_SQL, False),
     "frequent_item_pairs": (jobs.frequent_item_pairs, baskets.FREQUENT_ITEM_PAIRS_SQL, False),
+    "returns_matched_to_sales": (jobs.returns_matched_to_sales, returns.RETURNS_MATCHED_TO_SALES_SQL, False),
+    "product_demand_forecast": (jobs.product_demand_forecast, demand.PRODUCT_DEMAND_FORECAST_SQL, False),
 }
 
 

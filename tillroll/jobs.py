@@ -1,7 +1,7 @@
 """One function per query over a folder of Parquet tables: ``(spark, folder) -> DataFrame``.
 
 Each reads the tables it needs from ``folder`` and returns a DataFrame over all of their
-rows. Most are lazy; the stored-request, RFM, k-means and basket queries run Spark jobs
+rows. Most are lazy; the stored-request, RFM, k-means, basket and recommendation queries run Spark jobs
 while they are built. Queries that need delivered files, a
 catalog database or a stream are built from the functions in ``plans`` and
 ``streaming``, which take folders and table names as arguments.
@@ -9,9 +9,12 @@ catalog database or a stream are built from the functions in ``plans`` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, dashboard, filters, marts, quality, segments, sketches, stored_requests
+from tillroll.operators import baskets, cleaning, dashboard, demand, filters, marts, quality, recommendations, returns
+from tillroll.operators import segments, sketches, stored_requests
 from tillroll.sources.tables import dashboard_requests, feed_lines, invoice_lines
 
 
@@ -207,6 +210,18 @@ def frequent_item_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.frequent_item_pairs(_clean(spark, folder))
 
 
+def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.returns_matched_to_sales(invoice_lines(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendations.recommend_products(_clean(spark, folder), dt.date(2023, 10, 1))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.product_demand_forecast(_clean(spark, folder), dt.date(2023, 12, 4))
+
+
 def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_customers_by_country(_clean(spark, folder))
 
