@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_iso_time
 from tillroll.functions.money import line_amount
-from tillroll.operators import baskets, cleaning, dashboard, marts, segments
+from tillroll.operators import baskets, cleaning, dashboard, marts, quality, segments
 from tillroll.plans import dashboard_refresh, incremental, publish
 from tillroll.sources.tables import invoice_lines
 from tillroll.streaming import ingest
@@ -97,6 +97,23 @@ def test_a_mart_that_does_not_reconcile_stops_the_publish(spark, small, monkeypa
     assert not spark.catalog.tableExists("broken.sales_per_country")
 
 
+def test_publish_quarantines_what_cleaning_drops(spark, small):
+    spark.sql("CREATE DATABASE IF NOT EXISTS audited")
+    raw = invoice_lines(spark, small)
+    raw.write.mode("overwrite").saveAsTable("audited.ecommerce_raw")
+    for _ in range(2):
+        fact = publish.transform_and_publish(spark, "audited")
+    rejected = spark.table("audited_quarantine.rejected_lines")
+    assert rejected.count() > 0 and rejected.count() + fact.count() == raw.count()
+    assert rejected.where("Reason IS NULL").count() == 0
+    assert spark.sql("SHOW TABLES IN audited").count() == 6
+
+
+def test_column_profile_of_no_lines(spark, small):
+    profile = quality.raw_column_profile(invoice_lines(spark, small).limit(0)).collect()
+    assert len(profile) == 8 and all(tuple(r)[1:] == (0, 0, 0) for r in profile)
+
+
 def test_pair_counts_over_many_batches(monkeypatch):
     held = []
     plain = baskets._summed

@@ -28,16 +28,19 @@ def duplicate_line_groups(raw: DataFrame) -> DataFrame:
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: NULL count, empty-text count and distinct non-NULL values."""
+    # Numbers are added to 0, so that the two zeros of floating point count as one value.
+    text = [F.col(c) if c in TEXT_COLUMNS else (F.col(c) + 0).cast("string") for c in RAW_COLUMNS]
+    fields = F.array(*[F.struct(F.lit(c).alias("name"), v.alias("value")) for c, v in zip(RAW_COLUMNS, text)])
+    values = raw.select(F.inline(fields)).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
     measures = []
     for name in RAW_COLUMNS:
-        column = F.col(name)
-        empties = F.count_if(column == "") if name in TEXT_COLUMNS else F.lit(0).cast("long")
+        own, value = F.col("name") == name, F.col("value")
         measures += [
-            F.count_if(column.isNull()).alias(f"{name}__nulls"),
-            empties.alias(f"{name}__empties"),
-            F.count_distinct(column).alias(f"{name}__distinct"),
+            F.coalesce(F.sum(F.when(own & value.isNull(), F.col("n"))), F.lit(0)).alias(f"{name}__nulls"),
+            F.coalesce(F.sum(F.when(own & (value == ""), F.col("n"))), F.lit(0)).alias(f"{name}__empties"),
+            F.count_if(own & value.isNotNull()).alias(f"{name}__distinct"),
         ]
-    wide = raw.agg(*measures)
+    wide = values.agg(*measures)
     rows = F.array(
         *[
             F.struct(

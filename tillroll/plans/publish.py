@@ -5,7 +5,8 @@ from that written table rather than from the raw text again, so the raw data is
 scanned and parsed once per publish. Marts are kept (memory, then disk) while they
 are reconciled against the fact table's revenue and then written, so each is
 aggregated once; a mart that does not reconcile stops the publish before any mart
-is replaced. Every table is replaced whole (overwrite drops old files and partitions)
+is replaced. Lines that cleaning drops go to a quarantine table, in a database of its own so that
+the sales database holds sales only. Every table is replaced whole (overwrite drops old files and partitions)
 and its catalog entry is refreshed.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import marts
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import clean_lines, rejected_lines
 from tillroll.schema import CLEAN_TABLE, COUNTRY_MART, CUSTOMER_MART, MONTHLY_MART, PRODUCT_MART, RAW_TABLE
 from tillroll.sources.catalog import create_raw_table, create_sales_database, load_append, qualified
 
@@ -37,6 +38,19 @@ def write_clean_table(clean: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def write_rejected_lines(raw: DataFrame, database: str) -> DataFrame:
+    """Replace the quarantine of a sales database: the lines that cleaning drops, each with its reason.
+
+    It is the table ``rejected_lines`` of the database ``<database>_quarantine``, made if absent.
+    """
+    spark = raw.sparkSession
+    create_sales_database(spark, f"{database}_quarantine")
+    table = qualified(f"{database}_quarantine", "rejected_lines")
+    _parquet_writer(rejected_lines(raw)).saveAsTable(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def write_country_mart(mart: DataFrame, table: str) -> DataFrame:
     """Replace the country mart, one directory per Country; return it from the catalog.
 
@@ -102,6 +116,7 @@ def transform_and_publish(
     their natural partition keys are nearly unique.
     """
     raw = spark.table(qualified(database, RAW_TABLE))
+    write_rejected_lines(raw, database)
     fact = write_clean_table(clean_lines(raw), qualified(database, CLEAN_TABLE))
     staged = {
         "sales_per_country": marts.sales_per_country(fact, ordered=False),
