@@ -68,6 +68,23 @@ def test_bytes_match_brute_force(spark, rows, wide):
         assert sum(s.stop - s.start for s in r.removed) == len(expected[r.id])
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_periodic_bytes_of_every_length(spark, copies):
+    """Invented periodic texts, alone or inside others, that one or a few runs of windows cover."""
+    rng = random.Random(6)
+    other = lambda: "".join(rng.choice("cdefgh") for _ in range(rng.randint(0, 150)))
+    rows = []
+    for size in range(100, 261):
+        unit = "".join(rng.choice("abAB") for _ in range(rng.choice([1, 2, 4, 30, 76, 77, 90]))) + chr(0x4E00 + size)
+        texts = [chr(0x100 + size) * (size // 2), (unit * size)[:size], other() + (unit[::-1] * size)[:size] + other()]
+        rows += [(len(rows) + k, t) for k, t in enumerate(texts * copies)]
+    rows += [(len(rows) + k, "a" * size) for k, size in enumerate([150, 253] * copies)]
+    texts = {k: t.encode() for k, t in rows}
+    expected = covered(texts, 100, across=False)
+    result = {r.id: bytes(r.kept) for r in drop_repeated_bytes(frame(spark, rows)).collect()}
+    assert result == {k: bytes(b for i, b in enumerate(t) if i not in expected[k]) for k, t in texts.items()}
+
+
 def test_words_match_brute_force(spark, rows, wide):
     texts = {k: (t or "").encode().split() for k, t in rows}
     expected = covered(texts, 13, across=True)

@@ -78,15 +78,17 @@ def runs(units: np.ndarray, bounds: np.ndarray, window: int, seed: int) -> tuple
     """Runs of consecutive windows that share their seed, the least-hashed gram of ``seed`` units in each.
 
     Equal windows have equal seeds wherever they stand. Returns for each run its text (row of
-    ``bounds``), first window within it, number of windows, seed hash and a hash of all its units.
+    ``bounds``), first window within it, number of windows, seed hash, a hash of all its units, and
+    whether its seed occurs in it again, without which no two of its windows are equal.
     """
     whole = mixed(rolling(units, window))
     rows = np.flatnonzero(np.diff(bounds) >= window)
     if not len(rows):
         none = np.zeros(0, np.int64)
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(bool)
     width = window - seed + 1
-    least = lowest(mixed(rolling(units, seed)), width)
+    grams = mixed(rolling(units, seed))
+    least = lowest(grams, width)
     first, last = bounds[rows], bounds[rows + 1] - window + 1
     change = np.zeros(len(least) + 1, bool)
     change[1:-1] = least[1:] != least[:-1]
@@ -102,7 +104,9 @@ def runs(units: np.ndarray, bounds: np.ndarray, window: int, seed: int) -> tuple
         starts, counts, row = np.repeat(starts, parts) + index * width, np.repeat(counts, parts) - index * width, np.repeat(row, parts)
         counts = np.minimum(counts, width)
     body = mixed(whole[starts] * np.uint64(BASE) + (whole[starts + counts - 1] ^ counts.astype(np.uint64)))
-    return rows[row], starts - first[row], counts, least[starts], body
+    ends = np.append(0, np.cumsum(grams[: len(least)] == least))  # windows that start with their seed
+    again = ends[starts + counts - 1] > ends[starts]  # the run goes on after such a window
+    return rows[row], starts - first[row], counts, least[starts], body, again
 
 
 @lru_cache(4)

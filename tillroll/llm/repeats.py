@@ -8,7 +8,8 @@ only those whose digits so far are shared go on to the next pass:
    mostly share it, so one row stands for a run of about forty windows.
 2. the run: all units that its windows span. Later copies of a run are repeated throughout.
 3. the whole window, for runs that share a seed and differ elsewhere (the ends of a repeated
-   passage). Windows are equal if their 64-bit hashes and their seeds' hashes are.
+   passage), and for runs that hold their seed more than once (periodic text). Windows are equal
+   if their 64-bit hashes and their seeds' hashes are.
 
 Passes 1 and 2 count by key with map-side sums and join back, so a passage that a third of all
 texts hold is split by Spark's skewed-join handling. In pass 3 a task keeps one entry for each
@@ -63,14 +64,14 @@ def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 
 
 def _runs(windows: Windows, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Ids, first windows, window counts, seeds and bodies of all runs in a batch of texts."""
+    """Ids, first windows, window counts, seeds and bodies of all runs in a batch, and which may repeat a window."""
     ids = arrays.numbers(batch.column(0))
     data, offsets = arrays.binary(batch.column(1))
     found = []
     for row, end in arrays.blocks(offsets):
         units, bounds, _ = windows.units(data, offsets[row : end + 1])
-        text, *rest = arrays.runs(units, bounds, windows.length, windows.seed)
-        found.append((ids[row + text], *rest))
+        text, *rest, again = arrays.runs(units, bounds, windows.length, windows.seed)
+        found.append((ids[row + text], *rest, again & (not windows.across)))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else ()
 
 
@@ -78,7 +79,8 @@ def _seeds(windows: Windows) -> Callable:
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                seed, copies = np.unique(_runs(windows, batch)[3], return_counts=True)
+                *_, seed, _, again = _runs(windows, batch)
+                seed, copies = np.unique(np.concatenate([seed, seed[again]]), return_counts=True)
                 yield _batch(seed=seed, copies=copies)
 
     return seeds
@@ -88,8 +90,8 @@ def _all_runs(windows: Windows) -> Callable:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                ids, start, n, seed, body = _runs(windows, batch)
-                yield _batch(id=ids, start=start, n=n, seed=seed, body=body)
+                ids, start, n, seed, body, again = _runs(windows, batch)
+                yield _batch(id=ids, start=start, n=n, seed=seed, body=body, again=again)
 
     return runs
 
@@ -184,7 +186,7 @@ def repeated(texts: DataFrame, windows: Windows) -> DataFrame:
     """
     seeds = texts.mapInArrow(_seeds(windows), "seed long, copies long")
     shared = seeds.groupBy("seed").agg(F.sum("copies").alias("copies")).where("copies > 1").select("seed")
-    runs = texts.mapInArrow(_all_runs(windows), "id long, start long, n long, seed long, body long")
+    runs = texts.mapInArrow(_all_runs(windows), "id long, start long, n long, seed long, body long, again boolean")
     runs = written(runs.join(shared, "seed"), "shared-runs")
 
     bodies = runs.groupBy("seed", "body").agg(F.min(F.struct("id", "start")).alias("first"))
@@ -196,7 +198,7 @@ def repeated(texts: DataFrame, windows: Windows) -> DataFrame:
     known = runs.where(later).select("id", "start", (F.col("start") + F.col("n") + windows.length - 1).alias("stop"))
 
     run = F.struct("start", "n", "seed", (F.col("forms") > WIDE_SEED).alias("wide"))
-    open_runs = runs.where(~later & (F.col("forms") > 1)).groupBy("id").agg(F.collect_list(run).alias("runs"))
+    open_runs = runs.where(~later & ((F.col("forms") > 1) | F.col("again"))).groupBy("id").agg(F.collect_list(run).alias("runs"))
     rows = texts.join(open_runs, "id").mapInArrow(_cut_out(windows), "key long, id long, start long, units binary")
     rows = rows.repartition("key").sortWithinPartitions("key", "id", "start")
     found = rows.mapInArrow(_told_apart(windows), "id long, start long, stop long")
