@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tillroll.llm.packing import pack, plan
+from tillroll.llm.packing import pack, packed_documents, plan
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -44,13 +44,13 @@ def test_pieces_and_ids(spark):
     full = Tokenizer.from_file(FILE)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in result:
-        pieces[r.id].append(r)
+        pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
     for key, text in enumerate(texts):
-        ids = np.array([*full.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        ids = [*full.encode(text or "", add_special_tokens=False).ids, 2]
         at = 0
         for n, r in enumerate(sorted(pieces[key], key=lambda r: r.piece)):
-            assert (r.piece, r.start, r.ids_crc32) == (n, at, zlib.crc32(ids[at : at + r.length].tobytes()))
+            assert (r.piece, r.start, r.tokens) == (n, at, ids[at : at + r.length])
             assert r.length == 32 or n == 0
             at += r.length
         assert at == len(ids)
@@ -59,5 +59,17 @@ def test_pieces_and_ids(spark):
         assert [o for o, _ in parts] == np.cumsum([0, *(n for _, n in parts)]).tolist()[:-1] and sum(n for _, n in parts) <= 32
 
 
+def test_report_holds_checksums_of_the_ids(spark, tmp_path):
+    rows = [(k, "made up words " * k) for k in (0, 3, 900)] + [(3, "made up words " * 3)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    full, pieces = Tokenizer.from_file(FILE), defaultdict(list)
+    for r in packed_documents(spark, str(tmp_path), FILE).collect():
+        pieces[r.doc_id].append(r)
+    assert [len(pieces[k]) for k in (0, 3)] == [1, 2] and len(pieces[900]) > 1
+    for key, text in rows:
+        ids = np.array([*full.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in pieces[key])
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0

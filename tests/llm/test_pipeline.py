@@ -41,6 +41,7 @@ def test_decisions_take_effect(stages):
     assert all(kept[k].columns == kept["language_id"].columns for k in list(kept)[:-1])
     assert {r[0] for r in kept["source_mix"].groupBy("doc_id").count().select("count").collect()} <= {1, 2, 3}
     assert kept["packing"].where("piece = 0").count() == kept["source_mix"].count()
+    assert ids["packing"] == ids["source_mix"] and not kept["packing"].where("size(tokens) != length").count()
 
 
 def test_run_equals_the_stages(spark, stages):

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm import arrays
 from tillroll.llm.common import ranked, read_table, texts, written
 from tillroll.llm.tokens import tokenizer
 
@@ -153,14 +154,18 @@ def _pieces(definition: str, capacity: int, end: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(definition.value).encode
         for batch in batches:
-            rows = []
+            rows, tokens = [], []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text), end], "<u4")
+                ids = np.array([*encode(text), end], np.int32)
                 first = (len(ids) - 1) % capacity + 1  # only the first piece may be short
                 edges = [0, *range(first, len(ids) + 1, capacity)]
-                rows += [(key, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                rows += [(key, k, a, b - a) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                tokens.append(ids)
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names=["id", "piece", "start", "length", "ids_crc32"])
+                columns = [pa.array(x, pa.int64()) for x in zip(*rows)]
+                edges = np.append(0, np.cumsum(arrays.numbers(columns[3]))).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(tokens))))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "tokens"])
 
     return cut
 
@@ -186,23 +191,37 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
 
     A document is its text's ids followed by ``end_id``. Longer ones are cut into full pieces after a
     first, shorter one; others stay whole. ``tokenizer_file`` is a byte-level BPE file of the
-    ``tokenizers`` library, read where the job is started. Returns one row for each piece: ``id``,
-    ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``. Null texts are
-    empty (their end token is packed), rows without an id are left out, repeated rows are packed each.
+    ``tokenizers`` library, read where the job is started. Returns one row for each piece: ``doc_id``,
+    ``piece``, ``start``, ``length``, ``tokens`` (its token ids), ``sequence_id`` and ``offset``. Null texts
+    are empty (their end token is packed), rows without an id are left out, repeated rows are packed each.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    schema = "id long, piece long, start long, length long, ids_crc32 long"
-    pieces = written(texts(docs, id_column, text_column).mapInArrow(_pieces(definition, capacity, end_id), schema), "pieces")
+    schema = "doc_id long, piece long, start long, length long, tokens array<int>"
+    pieces = texts(docs, id_column, text_column).mapInArrow(_pieces(definition, capacity, end_id), schema)
+    pieces = written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
     first = dict(zip(sorted(counts), np.cumsum([0, *(counts[k] for k in sorted(counts))]).tolist()))
     runs = sorted((first[length] + start, sequence, offset) for length, start, _, sequence, offset in plan(counts, capacity))
-    rows = ranked(pieces, [F.col("length").asc(), F.col("id").asc(), F.col("piece").asc()], "ranked-pieces")
-    return rows.mapInArrow(_placed(np.array(runs, np.int64).reshape(-1, 3)), f"{schema}, sequence_id long, offset long")
+    order = ["length", "doc_id", "piece", "row"]
+    rows = ranked(pieces.select(*order), [F.col(c).asc() for c in order], "ranked-pieces").select("row", "rank")
+    places = rows.mapInArrow(_placed(np.array(runs, np.int64).reshape(-1, 3)), "row long, sequence_id long, offset long")
+    return pieces.join(places, "row").drop("row")
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column's token ids replaced by the CRC-32 of their 32-bit little-endian form."""
+    for batch in batches:
+        *others, tokens = batch.columns
+        edges, ids = tokens.offsets.to_numpy(), arrays.numbers(tokens.values).astype("<u4")
+        sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
+        yield pa.RecordBatch.from_arrays([*others, sums], names=[*batch.schema.names[:-1], "ids_crc32"])
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
+    """All documents packed into sequences of 1,024 tokens, with a checksum of each piece's token ids."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     result = pack(read_table(spark, folder, "documents"), file)
-    return result.select(F.col("id").alias("doc_id"), F.col("piece").cast("int").alias("piece"), "start", "length", "ids_crc32", "sequence_id", "offset")
+    result = result.select("doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", "sequence_id", "offset", "tokens")
+    result = result.mapInArrow(_checksums, "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids_crc32 long")
+    return result.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
