@@ -26,8 +26,6 @@ from tillroll.llm.common import read_table, written
 COMMON = 2.0**-22
 #: Counts up to this are discounted, higher ones are taken as they are.
 DISCOUNTED = 5
-#: Pairs seen less often are left to back-off, as Katz proposed for pairs seen once.
-LEAST_PAIRS = 2
 #: Stands after the last word of a text, and before the first.
 END = np.uint64(0x5EED)
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
@@ -165,11 +163,8 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
 
     pairs = texts.mapInArrow(_pairs(spark.sparkContext.broadcast(keys)), "key long, n long, first long, second long")
     pairs = pairs.groupBy("key").agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("second").alias("second"))
-    pairs = written(pairs.where(F.col("n") >= LEAST_PAIRS), "pair-counts")
-    small = _small_counts(pairs)
-    if LEAST_PAIRS == 2:  # every token ends one pair, so those left over are the pairs seen once
-        small[1] = total - (pairs.agg(F.sum("n")).first()[0] or 0)
-    factor = discounts(small)
+    pairs = written(pairs, "pair-counts")
+    factor = discounts(_small_counts(pairs))
     discounted = F.col("n").cast("double")
     for n in range(1, DISCOUNTED + 1):
         discounted = F.when(F.col("n") == n, F.lit(float(n * factor[n]))).otherwise(discounted)
