@@ -27,5 +27,14 @@ def test_every_template_finds_itself(spark):
     assert all(r.path.startswith(f"{r.license}/") for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect())
 
 
+def test_other_words_beside_a_notice(spark):
+    """Invented files with a notice in the middle of a line, and many with ordinary words."""
+    before, after = "Copyright 2021 The Example Authors. All rights reserved.", "See the LICENSE file for details."
+    rows = [(f"{name}/{k}", f"{before} {text} {after} {'more made up words ' * 50}") for name, texts in TEMPLATES.items() for k, text in enumerate(texts)]
+    rows += [(f"none/{k}", f"the made up words of file n{k}, under no license at all") for k in range(300)]
+    for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect():
+        assert r.license == (None if r.path.startswith("none/") else r.path.split("/")[0]), r
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0

@@ -1,7 +1,8 @@
 """Find out which licence each file of a source tree is under.
 
-Licence notices in files are compared with templates by the cosine of sparse TF-IDF vectors, term
-weights coming from all files. A file without a notice of its own inherits the licence of the nearest
+Around each word that licence notices use, stretches as long as a template are compared with it by the
+cosine of sparse TF-IDF vectors, so other words beside a notice don't matter. Term weights come from all
+files: those of usual terms go to every task, the others are looked up by a join. A file without a notice of its own inherits the licence of the nearest
 directory above it that has a licence file, found by joining on its ancestor paths.
 """
 
@@ -30,9 +31,11 @@ TEMPLATES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
-#: Lines that may hold a notice.
-NOTICE = re.compile(r"^.*(?:licen[cs]e|permission is hereby granted|redistribution and use).*$", re.IGNORECASE | re.MULTILINE)
+#: Words that notices are found by.
+NOTICE = re.compile(r"licen[cs]e|hereby|redistribution", re.IGNORECASE)
 TERM = re.compile(r"[^\W_]+(?:\.\d+)*")
+#: Terms in at least this share of all files are usual; there are at most ``1 / USUAL`` times as many as in a file.
+USUAL = 1 / 256
 #: Names of files whose licence covers their directory.
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
@@ -41,43 +44,69 @@ def terms(text: str) -> list[str]:
     return TERM.findall(text.lower())
 
 
-def _present(vocabulary: frozenset[str]) -> Callable:
-    """How many texts of a batch each template term occurs in; the empty term counts all texts."""
+def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a batch each term occurs in; the empty term counts all texts."""
+    for batch in batches:
+        found = Counter({"": batch.num_rows})
+        for text in batch.column("text").to_pylist():
+            found.update(set(terms(text or "")))
+        yield pa.RecordBatch.from_pydict({"term": list(found), "files": list(found.values())}, pa.schema([("term", pa.string()), ("files", pa.int64())]))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _excerpts(reach: int) -> Callable:
+    """The terms up to ``reach`` before and after each notice word, in one list where they meet."""
+
+    def around(text: str | None) -> list[list[str]]:
+        if not text or not NOTICE.search(text):
+            return []
+        words, parts = terms(text), []
+        for at in (k for k, word in enumerate(words) if NOTICE.search(word)):
+            if parts and at - reach <= parts[-1][1]:
+                parts[-1][1] = at + reach + 1
+            else:
+                parts.append([max(0, at - reach), at + reach + 1])
+        return [words[a:b] for a, b in parts]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter({"": batch.num_rows})
-            for text in batch.column("text").to_pylist():
-                found.update(vocabulary.intersection(TERM.findall((text or "").lower())))
-            yield pa.RecordBatch.from_pydict({"term": list(found), "files": list(found.values())}, pa.schema([("term", pa.string()), ("files", pa.int64())]))
+            found = pa.array([around(text) for text in batch.column("text").to_pylist()], pa.list_(pa.list_(pa.string())))
+            yield pa.RecordBatch.from_arrays([batch.column("path"), found], names=["path", "excerpts"])
 
-    return count
+    return cut
 
 
-def _best(templates: dict[str, list[str]], rarity: dict[str, float], least: float) -> Callable:
-    """The template most like a notice line, or like it and the two lines after it."""
-    unseen = max(rarity.values(), default=1.0)
+def _best(templates: dict[str, list[str]], usual: dict[str, int], total: int, least: float) -> Callable:
+    """The template most like a stretch of its length that holds a notice word."""
 
-    def vector(text: str) -> dict[str, float]:
-        weights = {t: n * rarity.get(t, unseen) for t, n in Counter(terms(text)).items()}
+    def vector(words: tuple[str, ...], files: dict[str, int]) -> dict[str, float]:
+        weights = {t: n * (log((1 + total) / (1 + (usual.get(t) or files.get(t, 0)))) + 1) for t, n in Counter(words).items()}
         norm = sqrt(sum(w * w for w in weights.values())) or 1.0
         return {t: w / norm for t, w in weights.items()}
 
-    known = [(name, vector(text)) for name, texts in sorted(templates.items()) for text in texts]
+    known: dict[int, list[tuple[str, dict[str, float]]]] = {}
+    for name, texts in sorted(templates.items()):
+        for text in texts:
+            known.setdefault(len(terms(text)), []).append((name, vector(tuple(terms(text)), {})))
 
-    def match(text: str | None) -> tuple[str | None, float]:
+    def match(excerpts: list[list[str]], files: dict[str, int]) -> tuple[str | None, float]:
         best = (0.0, None)
-        for line in {m.group() for m in NOTICE.finditer(text or "")}:
-            at = text.index(line)
-            for notice in {line, "\n".join(text[at : at + len(line) + 400].split("\n")[:3])}:
-                words = vector(notice)
-                for name, template in known:
-                    best = max(best, (sum(w * words.get(t, 0.0) for t, w in template.items()), name), key=lambda x: x[0])
+        for size, same in known.items():
+            stretches = {
+                tuple(words[a : a + size]): None
+                for words in excerpts
+                for at in (k for k, word in enumerate(words) if NOTICE.search(word))
+                for a in range(max(0, at - size + 1), max(0, min(at, len(words) - size)) + 1)
+            }
+            for stretch in stretches:
+                found = vector(stretch, files)
+                for name, template in same:
+                    best = max(best, (sum(w * found.get(t, 0.0) for t, w in template.items()), name), key=lambda x: x[0])
         return (best[1], min(best[0], 1.0)) if best[0] >= least else (None, min(best[0], 1.0))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = zip(*map(match, batch.column("text").to_pylist())) if batch.num_rows else ((), ())
+            rows = zip(batch.column("excerpts").to_pylist(), batch.column("files").to_pylist())
+            names, scores = zip(*(match(excerpts, dict(files or [])) for excerpts, files in rows)) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["path", "own", "score"])
 
     return scan
@@ -92,11 +121,21 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     Null and empty texts have no notice; a file with a null path can't inherit.
     """
     files = files.select(F.col("path").cast("string").alias("path"), "text")
-    vocabulary = frozenset(t for texts in templates.values() for text in texts for t in terms(text))
-    counts = files.select("text").mapInArrow(_present(vocabulary), "term string, files long").groupBy("term").agg(F.sum("files")).collect()
-    counts = {r[0]: r[1] for r in counts}
-    rarity = {t: log((1 + counts.get("", 0)) / (1 + counts.get(t, 0))) + 1 for t in vocabulary}
-    found = written(files.mapInArrow(_best(templates, rarity, least), "path string, own string, score double"), "notices")
+    vocabulary = {t for texts in templates.values() for text in texts for t in terms(text)}
+    reach = max((len(terms(text)) for texts in templates.values() for text in texts), default=1) - 1
+    counts = files.select("text").mapInArrow(_present, "term string, files long").groupBy("term").agg(F.sum("files").alias("files"))
+    counts = written(counts, "term-files")
+    total = (counts.where("term = ''").first() or ("", 0))[1]
+    is_usual = (F.col("files") >= F.lit(USUAL * total)) | F.col("term").isin(*vocabulary)
+    usual = {r[0]: r[1] for r in counts.where(is_usual).collect()}
+
+    excerpts = files.mapInArrow(_excerpts(reach), "path string, excerpts array<array<string>>")
+    excerpts = written(excerpts.withColumn("row", F.monotonically_increasing_id()), "excerpts")
+    around = excerpts.select("row", F.explode(F.array_distinct(F.flatten("excerpts"))).alias("term"))
+    around = around.join(F.broadcast(counts.where(is_usual).select("term")), "term", "left_anti").join(counts.where(~is_usual), "term")
+    around = around.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "files"))).alias("files"))
+    found = excerpts.join(around, "row", "left").select("path", "excerpts", "files")
+    found = written(found.mapInArrow(_best(templates, usual, total, least), "path string, own string, score double"), "notices")
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     covers = found.where(F.col("own").isNotNull() & F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("folder"))
