@@ -1,8 +1,7 @@
-"""Suffix-array deduplication: drop every stretch of bytes that already occurred earlier.
+"""Byte-level deduplication: drop every stretch of bytes that already occurred earlier.
 
-Suffixes are ordered only as far as the threshold, by most-significant-digit passes
-(:mod:`tillroll.llm.repeats`): after the last pass the groups of equal suffixes are exactly
-the repeated windows of ``length`` bytes, and each group keeps its earliest member.
+Suffixes are not sorted: windows of ``length`` bytes are grouped by their least-hashed gram and
+compared by hashes (:mod:`tillroll.llm.repeats`). Each group of equal ones keeps its earliest member.
 """
 
 from __future__ import annotations
