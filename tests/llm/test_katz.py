@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from math import log10
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def test_counts_and_base_scores(spark, monkeypatch, common):
     for key, text, *_ in rows:
         words, r = split(text), result[key]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in trained for w in words), total)
-        assert abs(r.base_score - sum(log10((trained[w] + 1) / (total + 1) / (distinct + 1)) for w in words)) < 1e-6
+        assert abs(r.base_score - sum(log10((trained[w] + 1) / (total + distinct + 1)) for w in words)) < 1e-6
         assert abs(r.score - expected_score(words)) < 1e-6
     assert sum(r.score for r in result.values()) > sum(r.base_score for r in result.values())
 
@@ -75,6 +76,20 @@ def test_probabilities_sum_to_one():
         assert abs(sum(probability(context, w) for w in words) + probability(context, "not a word") - 1) < 1e-9
 
 
+def test_report_follows_its_formula(spark, small):
+    """Counts and base scores of the registered table, from a plain count of the same texts."""
+    rows = [(r.doc_id, split(r.text)) for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()]
+    held_out = lambda k: crc32(str(k).encode()) % 7 == 2
+    trained = Counter(w for k, words in rows if not held_out(k) for w in words)
+    total, distinct = sum(trained.values()), len(trained)
+    result = {r.doc_id: r for r in katz.scores_report(spark, small).collect()}
+    assert set(result) == {k for k, _ in rows}
+    for key, words in rows:
+        r = result[key]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out(key), len(words), sum(w in trained for w in words), total)
+        assert abs(r.base_score - sum(log10((trained[w] + 1) / (total + 1 * (distinct + 1))) for w in words)) < 1e-6 * len(words)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert katz.score_texts(none, F.lit(True)).count() == 0

@@ -73,3 +73,11 @@ def test_report_holds_checksums_of_the_ids(spark, tmp_path):
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
+
+
+def test_long_runs_of_white_space(spark):
+    text = "start" + " " * 1_000_000 + "end"
+    pieces = pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), FILE).orderBy("piece").collect()
+    with open(FILE) as definition:
+        expected = Tokenizer.from_str(definition.read()).encode(text, add_special_tokens=False).ids
+    assert [k for p in pieces for k in p.tokens][:-1] == expected

@@ -263,7 +263,7 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
     others = others.select("key", "n", F.col("log").alias("gain"))
     found = rows.join(others, "key", "left").where((F.col("tokens") > 0) | F.col("gain").isNotNull())
     n, gain = F.coalesce("n", F.lit(0)), F.coalesce("gain", F.lit(0.0))
-    usual = float(np.log10(model.total + 1.0) + np.log10(model.distinct + 1.0))
+    usual = float(np.log10(model.total + model.distinct + 1.0))
     return found.groupBy("id").agg(
         F.sum("tokens").alias("n_tokens"),
         F.sum(F.col("known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import tiktoken
@@ -11,6 +12,10 @@ from tokenizers import Tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space this long overflows the fast tokenizer's stack.
+LONG_SPACE = re.compile(r"\s{100000}")
+
+
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -21,7 +26,8 @@ def _byte_of_character() -> dict[str, int]:
 class ByteTokenizer:
     """Encodes texts as the ``tokenizers`` library does with the same file, several times faster.
 
-    Texts that hold one of the file's special tokens are left to that library.
+    Texts that hold one of the file's special tokens, or a very long run of white space, are left to
+    that library.
     """
 
     def __init__(self, definition: str):
@@ -33,7 +39,7 @@ class ByteTokenizer:
         self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or LONG_SPACE.search(text):
             return self.full.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
