@@ -113,6 +113,7 @@ def test_publish_layout_reconciliation_and_listing(spark, drop, scratch):
     assert fact.count() == 10
     spark.range(1).createOrReplaceTempView(f"temp_{db}")
     names = {r.tableName for r in catalog.list_tables(spark, db).collect()}
+    spark.catalog.dropTempView(f"temp_{db}")
     assert names == {
         "ecommerce_raw", "ecommerce_transformed", "sales_per_country",
         "monthly_sales", "customer_metrics", "product_performance",

@@ -17,6 +17,7 @@ from tillroll.functions.dates import parse_iso_time
 from tillroll.functions.money import line_amount
 from tillroll.operators import baskets, cleaning, dashboard, marts, quality, segments
 from tillroll.plans import dashboard_refresh, incremental, publish
+from tillroll.sources import catalog
 from tillroll.sources.tables import invoice_lines
 from tillroll.streaming import ingest
 
@@ -106,7 +107,7 @@ def test_publish_quarantines_what_cleaning_drops(spark, small):
     rejected = spark.table("audited_quarantine.rejected_lines")
     assert rejected.count() > 0 and rejected.count() + fact.count() == raw.count()
     assert rejected.where("Reason IS NULL").count() == 0
-    assert spark.sql("SHOW TABLES IN audited").count() == 6
+    assert catalog.list_tables(spark, "audited").count() == 6
 
 
 def test_column_profile_of_no_lines(spark, small):
