@@ -6,8 +6,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import pytest
-
 from tillroll.llm import divergence
 from tillroll.llm.divergence import divergence_report
 
@@ -51,9 +49,7 @@ def collected(df):
     return found
 
 
-@pytest.mark.parametrize("slice_terms", [400_000, 30])
-def test_made_up_sources(spark, monkeypatch, slice_terms):
-    monkeypatch.setattr(divergence, "SLICE_TERMS", slice_terms)
+def test_made_up_sources(spark):
     rng = random.Random(4)
     words = ["Été", "ÉTÉ", "Word", "word", "日本", "x1y", "don't", "\U0001d49c", *(chr(97 + k) * 2 for k in range(26)), *(f"ü{chr(97 + k)}" for k in range(20))]
     rows = []

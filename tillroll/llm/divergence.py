@@ -1,63 +1,77 @@
 """How the sources of a language differ in their words: an audit before they are mixed.
 
-Spark ML's CountVectorizer turns every document into an exact sparse vector of word counts, over words
-that enough documents of its language hold. Vectors are summed for each source, and each source is compared
-with the others of its language, and with the language as a whole, by the chi-squared excess of smoothed
-word shares. All shares and sums are whole numbers, so results don't depend on the order of work.
+Every document becomes an exact sparse vector of word counts; a language keeps the words that enough of its
+documents hold, however many those are. Vectors are summed for each source, and each source is compared with
+the others of its language, and with the language as a whole, by the chi-squared excess of smoothed word
+shares. All shares and sums are whole numbers, so results don't depend on the order of work.
 
+Vectors are made and summed in each task; the vocabulary stays a table, which no single machine has to hold.
 Pairs of sources are compared sparsely: what a pair owes to words that one of them lacks follows from
 how many words each source has of every count, and only words that both have are joined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm import arrays
 from tillroll.llm.common import read_table, written
 
-#: Letters A-Z and a-z, and all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Words whose vocabulary the driver holds at once; more are vectorized in slices, by a hash of the word.
-SLICE_TERMS = 400_000
-ALL = 2**31 - 1
+#: What words are made of: letters, A-Z lower-cased, and all characters beyond ASCII; other bytes are spaces.
+LETTERS = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)], np.uint8)
 SCALE = 1_000_000_000
 
 
-def _terms(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """``lang``, ``source`` and ``terms`` of every row; a term carries its language, which it belongs to."""
-    field = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    rows = docs.select(field(lang).alias("lang"), field(source).alias("source"), F.translate(field(text), UPPER, LOWER).alias("text"))
-    found = F.regexp_extract_all("text", F.lit(TERM), F.lit(0))
-    return rows.select("lang", "source", F.transform(found, lambda t: F.concat("lang", F.lit("\0"), t)).alias("terms"))
-
-
-def group_counts(rows: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
-    """The kept words (``term``, ``lang``, ``item``), and how often each occurs in each source (``n``)."""
-    spark = rows.sparkSession
-    distinct = rows.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    slices = -(-distinct // SLICE_TERMS) or 1
-    words, counts = [], []
-    for k in range(slices):
-        own = (lambda t: F.pmod(F.xxhash64(t), F.lit(slices)) == k) if slices > 1 else None
-        part = rows.withColumn("terms", F.filter("terms", own)) if own else rows
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=ALL).fit(part)
-        names = pa.table({"term": pa.array(range(len(model.vocabulary)), pa.int64()), "name": pa.array(model.vocabulary, pa.string())})
-        names = spark.createDataFrame(names, "term long, name string") if len(names) else spark.createDataFrame([], "term long, name string")
-        item = F.substring_index("name", "\0", -1)
-        lang = F.substring(F.col("name"), F.lit(1), F.char_length("name") - F.char_length(item) - 1)
-        number = (F.col("term") * slices + k).alias("term")
-        words.append(names.select(number, lang.alias("lang"), item.alias("item")))
-        vector = F.unwrap_udt(F.col("vector"))
-        entries = model.transform(part).select("source", F.explode(F.arrays_zip(vector["indices"].alias("i"), vector["values"].alias("v"))).alias("e"))
-        entries = entries.select("source", F.col("e.i").cast("long").alias("term"), F.col("e.v").cast("long").alias("v"))
-        counts.append(written(entries.groupBy("source", "term").agg(F.sum("v").alias("n")).select("source", number, "n"), "source-counts"))
-    return written(reduce(DataFrame.unionAll, words), "vocabulary"), reduce(DataFrame.unionAll, counts)
+def summed(words: np.ndarray, owner: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Put together rows of the same word hash and owner: where one stood, and the sums of the values.
+
+    Owners are small numbers, so that one key, of the hash's higher bits and the owner, sorts by both.
+    """
+    low = np.uint64((1 << int(owner.max(initial=0)).bit_length()) - 1)
+    order = np.argsort((words & ~low) | owner.astype(np.uint64))
+    words, owner = words[order], owner[order]
+    first = np.ones(len(order), bool)
+    first[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+    starts = np.flatnonzero(first)
+    return order[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values)
+
+
+def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents' sparse vectors, summed for each source: ``n`` of each word, and ``documents`` that hold it."""
+    for batch in batches:
+        data, offsets = arrays.binary(batch.column("text"))
+        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        group = arrays.numbers(lang.indices).astype(np.int64) * len(source.dictionary) + arrays.numbers(source.indices)
+        data, parts = LETTERS[data], []
+        for row, stop in arrays.blocks(offsets):
+            starts, ends, bounds = arrays.words(data, offsets[row : stop + 1])
+            words, document = arrays.word_hashes(data, starts, ends), np.repeat(np.arange(stop - row), np.diff(bounds))
+            at, n = summed(words, document, np.ones(len(words), np.int64))
+            parts.append((words[at], group[row + document[at]], starts[at], ends[at], n))
+        if not parts:
+            continue
+        words, groups, starts, ends, n = (np.concatenate(p) for p in zip(*parts))
+        at, n, documents = summed(words, groups, n, np.ones(len(n), np.int64))
+        starts, lengths = starts[at], (ends - starts)[at]
+        offsets = np.append(0, np.cumsum(lengths))
+        letters = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+        items = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        place = groups[at]
+        yield pa.RecordBatch.from_pydict(
+            {
+                "lang": lang.dictionary.take(pa.array(place // len(source.dictionary))),
+                "source": source.dictionary.take(pa.array(place % len(source.dictionary))),
+                "item": items.cast(pa.string()),
+                "n": n,
+                "documents": documents,
+            }
+        )
 
 
 def share(n: Column, total: Column, kept: Column) -> Column:
@@ -84,10 +98,11 @@ def source_pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
     left = pairs.join(shares, ["lang", "source"]).select(*key, (F.col("words") * excess(F.col("p"), F.col("q0"))).alias("value"))
     shares = shares.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), "words")
     right = pairs.join(shares, ["lang", "item"]).select(*key, (F.col("words") * excess(F.col("p0"), F.col("q"))).alias("value"))
-    other = counts.select("term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"))
-    both = counts.join(other, "term").where("source != item")
+    other = counts.select("lang", F.col("source").alias("other"), "item", F.col("p").alias("q"), F.col("p0").alias("q0"))
+    both = counts.join(other, ["lang", "item"]).where("source != other")
     p, q, p0, q0 = (F.col(c) for c in ("p", "q", "p0", "q0"))
-    both = both.select(*key, (excess(p, q) - excess(p, q0) - excess(p0, q) + excess(p0, q0)).alias("value"))
+    value = excess(p, q) - excess(p, q0) - excess(p0, q) + excess(p0, q0)
+    both = both.select("lang", "source", F.col("other").alias("item"), value.alias("value"))
     return reduce(DataFrame.unionAll, [base, left, right, both]).groupBy(*key).agg(F.sum("value").alias("value"))
 
 
@@ -101,23 +116,24 @@ def divergence(
     ``min_documents`` documents of the language hold them. Null texts, languages and sources are empty; each
     row is a document, repeated or not. Sources without any word are compared too.
     """
-    rows = written(_terms(docs, text_column, lang_column, source_column), "terms")
-    words, counts = group_counts(rows, min_documents)
-    counts = counts.join(words.select("term", "lang"), "term")
+    field = lambda c, name: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
+    rows = docs.select(field(text_column, "text"), field(lang_column, "lang"), field(source_column, "source"))
+    sums = rows.mapInArrow(_vectors, "lang string, source string, item string, n long, documents long")
+    sums = written(sums.groupBy("lang", "source", "item").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "source-vectors")
+    words = sums.groupBy("lang", "item").agg(F.sum("n").alias("all"), F.sum("documents").alias("documents"))
+    words = written(words.where(F.col("documents") >= min_documents).select("lang", "item", "all"), "vocabulary")
+    counts = written(sums.select("lang", "source", "item", "n").join(words, ["lang", "item"]), "source-counts")
+
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own"))
-    kept = words.groupBy("lang").agg(F.count("*").alias("kept"))
+    kept = words.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("all").alias("whole"))
     groups = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left").na.fill(0)
     none = F.when(F.col("kept") > 0, share(F.lit(0), F.col("total"), F.col("kept"))).otherwise(1)
     groups = written(groups.withColumn("none", none), "source-totals")
 
-    counts = counts.join(groups.select("lang", "source", "total", "kept", F.col("none").alias("p0")), ["lang", "source"])
+    counts = counts.join(groups.select("lang", "source", "total", "kept", "whole", F.col("none").alias("p0")), ["lang", "source"])
     counts = written(counts.withColumn("p", share(F.col("n"), F.col("total"), F.col("kept"))), "source-shares")
     pairs = source_pairs(counts, groups).withColumn("part", F.lit("pair"))
-
-    whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("kept").alias("kept"))
-    of_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).join(whole, "lang")
-    of_lang = of_lang.select("term", share(F.col("n"), F.col("total"), F.col("kept")).alias("q"))
-    terms = counts.select("lang", "source", "term", "p").join(of_lang, "term").where("p > q").join(words.select("term", "item"), "term")
+    terms = counts.withColumn("q", share(F.col("all"), F.col("whole"), F.col("kept"))).where("p > q")
     terms = terms.select("lang", "source", F.lit("term").alias("part"), "item", excess(F.col("p"), F.col("q")).alias("value"))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
