@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, marts
 from tillroll.plans import export, incremental, publish
 from tillroll.sources import catalog, files
+from tillroll.streaming import ingest
 
 # A small delivery, made up for the test: a duplicate line, a second spelling, a
 # midnight sale, a return, a zero quantity, a zero price, a sub-cent price, a quoted
@@ -57,6 +58,35 @@ def test_csv_reader_honours_quotes_and_skips_header(spark, drop):
     assert got["1001"].CustomerID == "007"
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_csv_reader_takes_lines_as_they_are(spark, scratch, streamed):
+    folder = os.path.join(scratch, f"lines-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    # Deliberately odd files, made up for the test: a blank first line, a lone carriage return, a file of one line.
+    row = lambda no, text="MUG": f"{no},A1,{text},1,1/5/2011 0:00,2.5,7,France"
+    for name, body in {"a.csv": f"\n{row(1)}\n{row(2)}", "b.csv": f"{row(3)}\r\n{row(4, 'RED\rMUG')}\r\n\r\n\"5\",A1\r\n", "c.csv": row(6), "d.csv": ""}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write(body)
+    if streamed:
+        out, checkpoint = f"{folder}-out", f"{folder}-checkpoint"
+        ingest.start_arrival_ingest(spark, folder, out, checkpoint).awaitTermination()
+        rows = spark.read.parquet(out)
+    else:
+        rows = files.scan_csv_header(spark, folder)
+    got = {r.InvoiceNo: (r.Description, r.Country) for r in rows.collect()}
+    assert got == {"1": ("MUG", "France"), "2": ("MUG", "France"), "4": ("RED\rMUG", "France"), "5": (None, None)}
+
+
+def test_text_with_a_final_line_end_is_no_date(spark):
+    lines = spark.createDataFrame([("1/5/2011 0:00\n",), ("1/5/2011 0:00",)], "InvoiceDate string")
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert [r.Parsed is None for r in cleaning.with_parsed_date(lines).collect()] == [True, False]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_delimited_reader_splits_every_comma_and_keeps_header(spark, drop):
     rows = files.scan_delimited(spark, drop)
     assert rows.count() == 16

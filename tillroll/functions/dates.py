@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Month-first invoice time: M/d/yyyy H:mm, month, day and hour of one or two digits
 # (leading zeros allowed), a four-digit year and two-digit minutes. The whole text
 # must match.
-INVOICE_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+INVOICE_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"
 
 # ISO date, optionally followed by a space or T and HH:mm or HH:mm:ss[.fraction].
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"

@@ -89,7 +89,7 @@ def country_spelling_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-def _delivery_fingerprints(feed: DataFrame) -> DataFrame:
+def delivery_fingerprints(feed: DataFrame) -> DataFrame:
     """Per delivery (file_name, arrived_at): line count and two order-aware content hashes.
 
     A line's hashes cover its number and text, and sums of them are exact decimals, so
@@ -110,7 +110,7 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     content fingerprint; each is then confirmed line by line with an equi-join on
     line number, so the answer compares text exactly.
     """
-    prints = _delivery_fingerprints(feed)
+    prints = delivery_fingerprints(feed)
     first = prints.groupBy("n", "s1", "s2").agg(
         F.min(F.struct("arrived_at", "file_name")).alias("orig")
     )
@@ -213,12 +213,9 @@ def delivery_quality(feed: DataFrame) -> DataFrame:
     """
     from tillroll.functions.dates import parse_invoice_time
     from tillroll.operators.cleaning import is_valid_line
-    from tillroll.schema import RAW_TEXT_SCHEMA
-    from tillroll.sources.files import CSV_OPTIONS, type_csv_fields
+    from tillroll.sources.files import csv_fields, type_csv_fields
 
     line = F.regexp_replace(F.col("value"), "\r$", "")
-    options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
-    ddl = ", ".join(f"`{f.name}` STRING" for f in RAW_TEXT_SCHEMA.fields)
     lines = feed.select(
         "file_name",
         "arrived_at",
@@ -226,7 +223,7 @@ def delivery_quality(feed: DataFrame) -> DataFrame:
         (F.trim(line) == "").alias("blank"),
         (F.col("line_no") == 1).alias("first"),
         (F.regexp_replace(line, "^\ufeff", "") == HEADER_TEXT).alias("header"),
-        F.from_csv(line, ddl, options).alias("fields"),
+        csv_fields(line).alias("fields"),
     )
     keep = ("file_name", "arrived_at", "crlf", "blank", "first", "header")
     rows = type_csv_fields(lines.select(*keep, "fields.*"), keep)

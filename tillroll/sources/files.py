@@ -8,22 +8,27 @@ Two readers give the raw eight-column layout:
   does: every line, the first included, split at every comma with quotes as
   ordinary characters. A quoted comma therefore shifts the later fields.
 
-Both are splittable line-oriented scans; typing is done with built-in expressions
-in the same codegen stage as the scan.
+Both are splittable line-oriented scans, with typing by built-in expressions. The CSV reader's lines pass
+through an Arrow batch function, since only the order of rows tells which line is a file's first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schema import RAW_COLUMNS, RAW_TEXT_SCHEMA
 
 # Field spellings of a number.
-SIGNED_INTEGER = r"^[+-]?\d+$"
-INTEGER_WITH_CUT_FRACTION = r"^[+-]?\d+(\.\d+)?$"
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-PADDED_DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+SIGNED_INTEGER = r"^[+-]?\d+\z"
+INTEGER_WITH_CUT_FRACTION = r"^[+-]?\d+(\.\d+)?\z"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+PADDED_DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*\z"
 
 
 def _null_marker(field: Column) -> Column:
@@ -108,21 +113,54 @@ def type_csv_fields(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 CSV_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
 }
 
 
+def csv_fields(line: Column) -> Column:
+    """A line's eight fields as a struct of texts, by standard CSV quoting."""
+    return F.from_csv(line, ", ".join(f"`{f.name}` STRING" for f in RAW_TEXT_SCHEMA.fields), CSV_OPTIONS)
+
+
+def csv_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed raw rows of CSV lines (``value``, with or without a final \\r), with the columns in ``keep`` in front.
+
+    Blank lines are skipped; the lines given should not include any file's first.
+    """
+    line = F.regexp_replace("value", r"\r\z", "")
+    filled = lines.select(*keep, line.alias("value")).where(F.trim("value") != "")
+    return type_csv_fields(filled.select(*keep, csv_fields(F.col("value")).alias("fields")).select(*keep, "fields.*"), keep)
+
+
+def _after_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out the first row of each file's start; ``start`` tells starts apart and is 0 further on."""
+    before = 0
+    for batch in batches:
+        if batch.num_rows:
+            start = batch.column("start").to_numpy()
+            first = (start != 0) & (start != np.append(before, start[:-1]))
+            before = start[-1]
+            yield batch.select(["value"]).filter(pa.array(~first))
+
+
+def lines_after_first(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``value`` of every line of the text files at ``path``, in batch or as a stream, but each file's first.
+
+    Only \\n ends a line. A task reads a file's rows in order, so the first one from its start is the first line.
+    """
+    start = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+    return reader.option("lineSep", "\n").text(path).select("value", start.alias("start")).mapInArrow(_after_first, "value string")
+
+
 def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the CSV files at ``path`` with the fixed eight-column schema.
 
-    Each file's first line is skipped (header or not), blank lines are skipped, fields
-    follow standard CSV quoting, missing fields are NULL and extra fields are ignored.
+    Each file's first line is skipped (header, data or blank), blank lines are skipped, fields
+    follow standard CSV quoting, missing fields are NULL and extra fields are ignored. Lines end at \\n or \\r\\n;
+    a \\r elsewhere is text.
     """
-    text = spark.read.schema(RAW_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(path)
-    return type_csv_fields(text)
+    return csv_rows(lines_after_first(spark.read, path))

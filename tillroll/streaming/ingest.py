@@ -21,8 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import utc_date
 from tillroll.operators.cleaning import clean_lines
-from tillroll.sources.files import CSV_OPTIONS, type_csv_fields
-from tillroll.schema import RAW_TEXT_SCHEMA
+from tillroll.sources.files import csv_rows, lines_after_first
 from tillroll.streaming.spool import SEEN_FILE_MEMORY
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -33,14 +32,10 @@ ALLOWED_LATENESS = "62 days"
 
 def csv_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw typed rows of each new CSV file in ``folder`` (each file name read once)."""
-    reader = (
-        spark.readStream.schema(RAW_TEXT_SCHEMA)
-        .options(**CSV_OPTIONS)
-        .option("maxFileAge", SEEN_FILE_MEMORY)
-    )
+    reader = spark.readStream.option("maxFileAge", SEEN_FILE_MEMORY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return type_csv_fields(reader.csv(folder))
+    return csv_rows(lines_after_first(reader, folder))
 
 
 def start_parquet_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
