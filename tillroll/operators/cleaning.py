@@ -82,13 +82,13 @@ def rejection_reason(quantity: Column, price: Column) -> Column:
     )
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
+def rejected_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw lines that cleaning drops, as stored, each with the first rule it breaks.
 
-    Together with :func:`valid_lines` this splits the raw lines exactly.
+    Columns named in ``keep`` are carried along in front. Together with :func:`valid_lines` this splits the raw lines exactly.
     """
     reason = rejection_reason(F.col("Quantity"), F.col("UnitPrice"))
-    return raw.select(*RAW_COLUMNS, reason.alias("Reason")).filter(F.col("Reason").isNotNull())
+    return raw.select(*keep, *RAW_COLUMNS, reason.alias("Reason")).filter(F.col("Reason").isNotNull())
 
 
 # Reference SQL (DuckDB, over a view named invoice_lines) for the clean lines; the
