@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, dashboard, demand, filters, marts, quality, recommendations, returns
-from tillroll.operators import segments, sketches, stored_requests
+from tillroll.operators import baskets, cleaning, dashboard, demand, filters, lifetime, marts, prices, quality, recommendations, returns
+from tillroll.operators import segments, sketches, stored_requests, unusual
 from tillroll.sources.tables import dashboard_requests, feed_lines, invoice_lines
 
 
@@ -228,3 +228,15 @@ def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> Da
 
 def approx_line_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_line_amount_quantiles(_clean(spark, folder))
+
+
+def price_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_periods(prices.prices_of_the_day(_clean(spark, folder)))
+
+
+def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    return unusual.unusual_sales_days(_clean(spark, folder))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return lifetime.customer_lifetime_value(_clean(spark, folder), dt.date(2023, 10, 1))

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schema import RAW_COLUMNS, RAW_TEXT_SCHEMA
@@ -136,24 +137,31 @@ def csv_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return type_csv_fields(filled.select(*keep, csv_fields(F.col("value")).alias("fields")).select(*keep, "fields.*"), keep)
 
 
-def _after_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out the first row of each file's start; ``start`` tells starts apart and is 0 further on."""
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``start``, which tells files' starts apart and is 0 further on, by whether a row is the first from one."""
     before = 0
     for batch in batches:
         if batch.num_rows:
             start = batch.column("start").to_numpy()
             first = (start != 0) & (start != np.append(before, start[:-1]))
             before = start[-1]
-            yield batch.select(["value"]).filter(pa.array(~first))
+            yield batch.drop_columns(["start"]).append_column("first", pa.array(first))
 
 
-def lines_after_first(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``value`` of every line of the text files at ``path``, in batch or as a stream, but each file's first.
+def marked_lines(reader: DataFrameReader | DataStreamReader, path: str, **more: Column) -> DataFrame:
+    """Every line of the text files at ``path``, in batch or as a stream: ``value``, ``more``, and if it is its file's ``first``.
 
     Only \\n ends a line. A task reads a file's rows in order, so the first one from its start is the first line.
     """
     start = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
-    return reader.option("lineSep", "\n").text(path).select("value", start.alias("start")).mapInArrow(_after_first, "value string")
+    rows = reader.option("lineSep", "\n").text(path).select("value", *(c.alias(name) for name, c in more.items()), start.alias("start"))
+    schema = T.StructType([f for f in rows.schema if f.name != "start"]).add("first", "boolean")
+    return rows.mapInArrow(_marked, schema)
+
+
+def lines_after_first(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``value`` of every line but each file's first."""
+    return marked_lines(reader, path).where(~F.col("first")).select("value")
 
 
 def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
