@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import language_id, mixing, packing, simhash, suffix_dedup
-from tillroll.llm.common import written
+from tillroll.llm.common import set_aside, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language could be told; learned from their own labels."""
     labelled = docs.where(~language_id.held_out(F.col("doc_id")))
-    known = language_id.identify(docs, labelled).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.select(*docs.columns)
+    rows = set_aside(docs, "doc_id", "text")
+    known = language_id.identify(rows, labelled).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return known.select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

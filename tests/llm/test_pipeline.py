@@ -52,3 +52,16 @@ def test_run_equals_the_stages(spark, stages):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_own_columns_keep_their_values(spark, tmp_path):
+    names = ["n", "score", "lang_pred", "target", "source_size", "copies", "id", "row", "component"]
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(30)), "xx", f"s{k % 3}", 1, *[f"{c}{k}" for c in names]) for k in range(12)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {c} string" for c in names))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        before, docs = docs.columns, stage(spark, docs, str(tmp_path))
+        assert docs.columns == before
+        docs.write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    kept = docs.collect()
+    assert kept and all(r[c] == f"{c}{r.doc_id}" for r in kept for c in names)

@@ -20,6 +20,14 @@ def texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     )
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The same rows with every column but those ``used`` renamed, so that none clashes with a new one.
+
+    ``toDF(*docs.columns)`` gives the names back.
+    """
+    return docs.toDF(*[c if c in used else f"column {k} of the table" for k, c in enumerate(docs.columns)])
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """The same rows, computed once and read back from the shared checkpoint folder."""
     spark = df.sparkSession

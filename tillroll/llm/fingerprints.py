@@ -3,7 +3,8 @@
 A fingerprint holds the hashes, among those of all five-word shingles, that fall into the lowest
 ``1 / scale`` of the hash range. Whether a hash is kept doesn't depend on the document, so sketches
 of parts merge by union, and the overlap of two sketches estimates containment even when one
-document is far longer. Only built-in functions are used; there is no Python on the executors.
+document is far longer. The least hash of all stands beside them: a short text may have none in that range,
+and by it two such texts are still told apart. Only built-in functions are used; there is no Python on the executors.
 """
 
 from __future__ import annotations
@@ -20,10 +21,9 @@ SCALE = 8
 
 
 def sketch(text: Column, scale: int = SCALE, words: int = SHINGLE_WORDS) -> Column:
-    """Sorted distinct shingle hashes (longs) in the lowest ``1 / scale`` of the range.
+    """``hashes``, the sorted distinct shingle hashes in the lowest ``1 / scale`` of the range, and ``least``, the lowest of all.
 
-    A text with fewer words is one shingle. The smallest hash is always kept, so that a short text
-    isn't left without any; a text without words has an empty sketch.
+    A text with fewer words is one shingle; a text without words has no hashes and a null ``least``.
     """
     hashed = F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
     limit = -(1 << 63) + (1 << 64) // scale
@@ -36,29 +36,45 @@ def sketch(text: Column, scale: int = SCALE, words: int = SHINGLE_WORDS) -> Colu
 
     def lowest(s: Column) -> Column:
         kept = F.array_sort(F.array_distinct(F.filter(s, lambda x: x < F.lit(limit))))
-        return F.when(F.size(kept) > 0, kept).otherwise(F.array(F.array_min(s)))
+        return F.struct(kept.alias("hashes"), F.array_min(s).alias("least"))
 
     def one(value: Column, body: Callable[[Column], Column]) -> Column:  # so that value is computed once
         return F.element_at(F.transform(F.array(value), body), 1)
 
-    return one(hashed, lambda h: F.when(F.size(h) == 0, F.array().cast("array<long>")).otherwise(one(shingles(h), lowest)))
+    none = F.struct(F.array().cast("array<long>").alias("hashes"), F.lit(None).cast("long").alias("least"))
+    return one(hashed, lambda h: F.when(F.size(h) == 0, none).otherwise(one(shingles(h), lowest)))
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of both texts' shingles together."""
+    hashes = F.array_sort(F.array_union(a["hashes"], b["hashes"]))
+    return F.struct(hashes.alias("hashes"), F.least(a["least"], b["least"]).alias("least"))
 
 
 def resemblance(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of two sketches' shingles; two empty sketches are alike."""
-    shared = F.size(F.array_intersect(a, b))
-    union = F.size(a) + F.size(b) - shared
-    return F.when(union == 0, F.lit(1.0)).otherwise(shared / union)
+    """Estimated Jaccard similarity of two sketches' shingles.
+
+    Without hashes on either side it is 1 if the least hashes are the same, or both texts lack words, else 0.
+    """
+    shared = F.size(F.array_intersect(a["hashes"], b["hashes"]))
+    union = F.size(a["hashes"]) + F.size(b["hashes"]) - shared
+    return F.when(union == 0, a["least"].eqNullSafe(b["least"]).cast("double")).otherwise(shared / union)
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of ``part``'s shingles that ``whole`` has too; an empty part is contained."""
-    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
+    """Estimated share of ``part``'s shingles that ``whole`` has too.
+
+    A part without words is contained; a part too short to have any hash gives no estimate (null).
+    """
+    size = F.size(part["hashes"])
+    return F.when(size > 0, F.size(F.array_intersect(part["hashes"], whole["hashes"])) / size).when(part["least"].isNull(), F.lit(1.0))
 
 
-def as_text(hashes: Column) -> Column:
-    """A sketch as text: its hashes in hexadecimal, joined by spaces."""
-    return F.concat_ws(" ", F.transform(hashes, lambda h: F.lower(F.hex(h))))
+def as_text(sketch: Column) -> Column:
+    """A sketch as text: its hashes in hexadecimal, joined by spaces, or else its least hash in brackets."""
+    number = lambda h: F.lower(F.hex(h))
+    alone = F.coalesce(F.concat(F.lit("("), number(sketch["least"]), F.lit(")")), F.lit(""))
+    return F.when(F.size(sketch["hashes"]) > 0, F.concat_ws(" ", F.transform(sketch["hashes"], number))).otherwise(alone)
 
 
 def with_next(docs: DataFrame, order: str, carried: list[str]) -> DataFrame:

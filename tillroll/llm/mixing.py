@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD, ranked, read_table, written
+from tillroll.llm.common import WORD, ranked, read_table, set_aside, written
 
 
 def word_count(text: Column) -> Column:
@@ -61,9 +61,10 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats:
     Null texts have no words; null sources form one source. A source without words isn't taken.
     """
     sizes = docs.groupBy(F.col(source_column).cast("string").alias("source")).agg(F.sum(word_count(F.col(text_column))).alias("source_size"))
-    taken = with_copies(docs, source_targets(sizes, weights, most_repeats), source_column=source_column)
+    rows = set_aside(docs, "doc_id", source_column)
+    taken = with_copies(rows, source_targets(sizes, weights, most_repeats), source_column=source_column)
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy number")
-    return taken.select("*", repeated).select(*docs.columns)
+    return taken.select("*", repeated).select(*rows.columns).toDF(*docs.columns)
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     text is all repeated stay with an empty one; of rows that share an id one stays.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    beside = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct(*others, F.lit(0).alias("n")).alias("other")).dropDuplicates(["id"])
+    beside = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct(*(others or [F.lit(0)])).alias("other")).dropDuplicates(["id"])
     once = texts(docs).dropDuplicates(["id"])
     windows = Windows(length, min(SEED_BYTES, length), words=False, across=False)
     result = with_spans(once, windows, _valid, "id long, text string", beside)
