@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-#: White space this long overflows the fast tokenizer's stack.
-LONG_SPACE = re.compile(r"\s{100000}")
+#: White space this long may overflow the fast tokenizer's stack.
+LONG = 100_000
+LONG_SPACE = re.compile(rf"\s{{{LONG}}}")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -39,7 +40,7 @@ class ByteTokenizer:
         self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if any(s in text for s in self.special) or LONG_SPACE.search(text):
+        if any(s in text for s in self.special) or (len(text) >= LONG and LONG_SPACE.search(text)):
             return self.full.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
