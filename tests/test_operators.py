@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.functions.dates import parse_invoice_time, parse_iso_time
-from tillroll.operators import cleaning, dashboard, sketches
+from tillroll.operators import cleaning, dashboard, sketches, spelling
 from tillroll.schema import RAW_SCHEMA
 from tillroll.sources.tables import invoice_lines
 
@@ -280,3 +280,26 @@ def test_strip_qualifiers(spark):
     out = strip_qualifiers(df)
     assert out.columns == ["invoiceno", "country", "plain"]
     assert tuple(out.first()) == (1, "a", 2.0)
+
+
+def test_typing_errors_match_comparing_all_descriptions(spark, small):
+    from collections import Counter
+
+    def one_letter_apart(a, b):
+        if abs(len(a) - len(b)) > 1 or a == b:
+            return False
+        k = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        return a[k + 1 :] == b[k + 1 :] or a[k + 1 :] == b[k:] or a[k:] == b[k + 1 :]
+
+    clean = jobs.clean_lines(spark, small)
+    extra = [("RED MUGS LARGE",)] * 3 + [("RED MUG LARGE",), ("RED MUGS LARGÉ",), ("SET OF 3 CUPS",), ("SET OF 4 CUPS",), ("SET OF 4 CUPS",)]  # made up
+    names = clean.select("Description").unionByName(spark.createDataFrame(extra, "Description string"))
+    lines = Counter(r[0] for r in names.where("char_length(Description) >= 6").collect())
+    digits = lambda t: [c for c in t if c in "0123456789"]
+    expected = {}
+    for text, n in lines.items():
+        near = [(-m, other) for other, m in lines.items() if m > n and one_letter_apart(text, other) and digits(text) == digits(other)]
+        if near:
+            expected[text] = (n, min(near)[1], -min(near)[0])
+    assert {"RED MUG LARGE", "RED MUGS LARGÉ"} <= set(expected)
+    assert {r.Description: (r.Lines, r.UsualDescription, r.UsualLines) for r in spelling.description_typos(names).collect()} == expected

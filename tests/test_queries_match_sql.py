@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same
 
 from tillroll import jobs
-from tillroll.operators import baskets, cleaning, dashboard, demand, filters, marts, prices, quality, returns, segments, stored_requests, unusual
+from tillroll.operators import baskets, cleaning, dashboard, demand, filters, marts, prices, quality, returns, segments, stored_requests, subtotals, unusual
 
 # (query, reference SQL, whether row order is part of the answer)
 CASES = {
@@ -61,6 +61,7 @@ CASES = {
     "frequent_item_pairs": (jobs.frequent_item_pairs, baskets.FREQUENT_ITEM_PAIRS_SQL, False),
     "returns_matched_to_sales": (jobs.returns_matched_to_sales, returns.RETURNS_MATCHED_TO_SALES_SQL, False),
     "price_periods": (jobs.price_periods, prices.PRICE_PERIODS_SQL, False),
+    "sales_subtotals": (jobs.sales_subtotals, subtotals.SALES_SUBTOTALS_SQL, False),
     "unusual_sales_days": (jobs.unusual_sales_days, unusual.UNUSUAL_SALES_DAYS_SQL, False),
     "product_demand_forecast": (jobs.product_demand_forecast, demand.PRODUCT_DEMAND_FORECAST_SQL, False),
 }

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, cleaning, dashboard, demand, filters, lifetime, marts, prices, quality, recommendations, returns
-from tillroll.operators import segments, sketches, stored_requests, unusual
+from tillroll.operators import segments, sketches, spelling, stored_requests, subtotals, unusual
 from tillroll.sources.tables import dashboard_requests, feed_lines, invoice_lines
 
 
@@ -240,3 +240,11 @@ def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return lifetime.customer_lifetime_value(_clean(spark, folder), dt.date(2023, 10, 1))
+
+
+def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return subtotals.sales_subtotals(_clean(spark, folder))
+
+
+def description_typos(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.description_typos(_clean(spark, folder))
