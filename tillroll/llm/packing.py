@@ -156,7 +156,9 @@ def _pieces(definition: str, capacity: int, end: int) -> Callable:
         for batch in batches:
             rows, tokens = [], []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text), end], np.int32)
+                ids = encode(text)
+                ids.append(end)
+                ids = np.fromiter(ids, np.int32, len(ids))
                 first = (len(ids) - 1) % capacity + 1  # only the first piece may be short
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(key, k, a, b - a) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
