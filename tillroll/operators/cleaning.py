@@ -88,7 +88,9 @@ def rejected_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Columns named in ``keep`` are carried along in front. Together with :func:`valid_lines` this splits the raw lines exactly.
     """
     reason = rejection_reason(F.col("Quantity"), F.col("UnitPrice"))
-    return raw.select(*keep, *RAW_COLUMNS, reason.alias("Reason")).filter(F.col("Reason").isNotNull())
+    quantity, price = F.col("Quantity"), F.col("UnitPrice")
+    dropped = quantity.isNull() | (quantity <= 0) | price.isNull() | (price <= 0)  # reaches the Parquet scan
+    return raw.filter(dropped).select(*keep, *RAW_COLUMNS, reason.alias("Reason"))
 
 
 # Reference SQL (DuckDB, over a view named invoice_lines) for the clean lines; the

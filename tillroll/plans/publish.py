@@ -2,7 +2,7 @@
 
 The fact table is written once, unpartitioned Snappy Parquet, and the marts are built
 from that written table rather than from the raw text again, so the raw data is
-scanned and parsed once per publish. Marts are kept (memory, then disk) while they
+parsed once per publish; a second scan, for the lines that cleaning drops, skips row groups without any. Marts are kept (memory, then disk) while they
 are reconciled against the fact table's revenue and then written, so each is
 aggregated once; a mart that does not reconcile stops the publish before any mart
 is replaced. Lines that cleaning drops go to a quarantine table, in a database of its own so that
