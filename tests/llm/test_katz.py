@@ -26,40 +26,57 @@ def split(text):
     return ["".join(c.lower() if "A" <= c <= "Z" else c for c in w) for w in (text or "").split()] + [""]
 
 
-def plain_model(texts):
-    """The probability of a word after another, written as the recursion it is."""
-    words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(["", *t], t))
-    total = sum(words.values())
-    of_words, of_pairs = katz.discounts(Counter(words.values())), katz.discounts(Counter(pairs.values()))
-    discounted = lambda n, factor: n * (factor[n] if n <= katz.DISCOUNTED else 1)
-    freed = total - sum(discounted(n, of_words) for n in words.values())
+def plain_model(texts, order=2):
+    """The probability of a word after those before it, written as the recursion it is."""
+    grams = {n: Counter() for n in range(1, order + 1)}
+    for text in texts:
+        line = ["", *text]
+        for n in grams:
+            grams[n].update(tuple(line[k - n + 1 : k + 1]) for k in range(max(1, n - 1), len(line)))
+    factors = {n: katz.discounts(Counter(counts.values())) for n, counts in grams.items()}
+    discounted = lambda n, count: count * (factors[n][count] if count <= katz.DISCOUNTED else 1)
+    total = sum(grams[1].values())
+    freed = total - sum(discounted(1, n) for n in grams[1].values())
     if freed < 1e-9:
         freed, total = 1, total + 1
     followers = {}
-    for (h, w), n in pairs.items():
-        followers.setdefault(h, {})[w] = discounted(n, of_pairs) / words[h]
-    for h, after in followers.items():
-        excess = max(1, sum(after.values()) * (words[h] + 1) / words[h])
-        followers[h] = {w: share / excess for w, share in after.items()}
-    alone = lambda w: (discounted(words[w], of_words) if w in words else freed) / total
-
-    def weight(h):
-        after = followers.get(h, {})
-        return (1 - sum(after.values())) / (1 - sum(map(alone, after)))
-
-    weights = {h: weight(h) for h in followers}
-    return lambda h, w: followers.get(h, {}).get(w) or weights.get(h, 1) * alone(w)
-
-
-@pytest.mark.parametrize("common", [2.0**-20, 0.002, 0.5, 2.0])
-def test_counts_and_base_scores(spark, monkeypatch, common):
-    monkeypatch.setattr(katz, "COMMON", common)
+    for n in range(2, order + 1):
+        for gram, count in grams[n].items():
+            followers.setdefault(gram[:-1], {})[gram[-1]] = discounted(n, count) / grams[n - 1][gram[:-1]]
+    for context, after in followers.items():
+        times = grams[len(context)][context]
+        excess = max(1, sum(after.values()) * (times + 1) / times)
+        followers[context] = {w: share / excess for w, share in after.items()}
+    weights = {}
+
+    def probability(context, word):
+        context = tuple(context)
+        if not context:
+            return (discounted(1, grams[1][(word,)]) if (word,) in grams[1] else freed) / total
+        after = followers.get(context)
+        if not after:
+            return probability(context[1:], word)
+        if context not in weights:
+            weights[context] = (1 - sum(after.values())) / (1 - sum(probability(context[1:], w) for w in after))
+        return after.get(word) or weights[context] * probability(context[1:], word)
+
+    return probability
+
+
+@pytest.mark.parametrize("order, chunk, bucket", [(2, 1 << 20, 1 << 21), (2, 500, 300), (1, 2000, 1 << 21), (3, 1000, 2000), (3, 1, 5000)])
+def test_counts_and_scores(spark, monkeypatch, order, chunk, bucket):
+    monkeypatch.setattr(katz, "CHUNK", chunk)
+    monkeypatch.setattr(katz, "BUCKET", bucket)
     rows = made_up_rows()
     trained = Counter(w for k, t, *_ in rows if k % 5 and k < 900 for w in split(t))
     total, distinct = sum(trained.values()), len(trained)
-    expected = plain_model([split(t) for k, t, *_ in rows if k % 5 and k < 900])
-    expected_score = lambda words: sum(log10(expected(h, w)) for h, w in zip(["", *words], words))
-    result = {r.id: r for r in katz.score_texts(spark.createDataFrame(rows, SCHEMA), (F.col("doc_id") % 5 != 0) & (F.col("doc_id") < 900)).collect()}
+    expected = plain_model([split(t) for k, t, *_ in rows if k % 5 and k < 900], order)
+
+    def expected_score(words):
+        line = ["", *words]
+        return sum(log10(expected(line[max(0, k - order + 1) : k], line[k])) for k in range(1, len(line)))
+
+    result = {r.id: r for r in katz.score_texts(spark.createDataFrame(rows, SCHEMA), (F.col("doc_id") % 5 != 0) & (F.col("doc_id") < 900), order=order).collect()}
     assert len(result) == len(rows)
     for key, text, *_ in rows:
         words, r = split(text), result[key]
@@ -69,13 +86,25 @@ def test_counts_and_base_scores(spark, monkeypatch, common):
     assert sum(r.score for r in result.values()) > sum(r.base_score for r in result.values())
 
 
-def test_probabilities_sum_to_one():
+@pytest.mark.parametrize("order", [2, 3])
+def test_probabilities_sum_to_one(order):
     texts = [split(t) for _, t, *_ in made_up_rows()]
-    probability, words = plain_model(texts), {w for t in texts for w in t}
+    probability, words = plain_model(texts, order), {w for t in texts for w in t}
     for context in [*sorted(words)[:20], "w1", "w2", "", "not a word"]:
+        context = [context] if order == 2 else ["w0", context]
         assert abs(sum(probability(context, w) for w in words) + probability(context, "not a word") - 1) < 1e-9
 
 
+def test_repeated_rows_and_a_very_long_text(spark):
+    """Rows that share an id add up; a text of many chunks' length is scored whole."""
+    long = "one two three " * 400_000
+    rows = [(1, "one two", 1, "x"), (1, "one two", 1, "x"), (2, "one two", 1, "x"), (3, long, 1, "x"), (None, "one", 1, "x")]
+    result = {r.id: r for r in katz.score_texts(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()}
+    assert set(result) == {1, 2, 3}
+    assert result[3].n_tokens == 1_200_001 and result[3].train_tokens == 1_200_010
+    assert result[1].n_tokens == 6 and abs(result[1].score - 2 * result[2].score) < 1e-9
+
+
 def test_report_follows_its_formula(spark, small):
     """Counts and base scores of the registered table, from a plain count of the same texts."""
     rows = [(r.doc_id, split(r.text)) for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()]

@@ -1,19 +1,19 @@
 """Scoring texts with a Katz back-off language model learned from the corpus.
 
-Counts are discounted after Good and Turing; what the discounts free goes to the words that don't
-follow a context in the model, by back-off weights under which each context's probabilities sum to 1.
-
-A text's log probability is a sum over its tokens of ``log share(word) + log weight(word)``, as if every
-word backed off, plus a correction for each word pair that the model knows. Both are tables partitioned by
-word and by pair, which grow with the corpus. Words and pairs with a share of at least ``COMMON`` of the
-tokens, of which there can't be more than ``1 / COMMON``, also go to every task. They are scored where the
-text is read; the others are looked up by a join, in which none is frequent enough to make a hot key.
+Counts of n-grams are discounted after Good and Turing; what the discounts free goes to the words that
+never follow a context, by back-off weights under which each context's probabilities sum to 1.
+
+Texts are kept in chunks of about a million tokens. A chunk sends each of its distinct n-grams once, with
+its own count, to the bucket that the n-gram's hash falls in. The bucket adds up what all chunks sent and
+answers each of them with the totals. However common an n-gram is, a bucket gets it once from a chunk, so
+there are no hot keys, and no task holds a vocabulary. Sums over the followers of a context, which its
+back-off weight needs, are exchanged in the same way. Each chunk then scores its own texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +23,20 @@ from pyspark.sql import functions as F
 from tillroll.llm import arrays
 from tillroll.llm.common import read_table, written
 
-COMMON = 2.0**-22
+#: Tokens in a chunk; a longer text is a chunk of its own.
+CHUNK = 1 << 20
+#: Tokens of all texts for each bucket.
+BUCKET = 1 << 21
 #: Counts up to this are discounted, higher ones are taken as they are.
 DISCOUNTED = 5
 #: Stands after the last word of a text, and before the first.
 END = np.uint64(0x5EED)
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
-#: Marks the codes of words and pairs that aren't places in the list of common words.
-HASHED = np.uint64(1 << 63)
 
-
-@dataclass
-class Model:
-    """What every task gets: common words and pairs, by sorted keys, and the shares of rare counts."""
-
-    total: int  # training tokens
-    distinct: int
-    by_count: np.ndarray  # probability of a word with each count up to DISCOUNTED, at 0 of all unknown ones together
-    scale: float  # of higher counts
-    words: np.ndarray
-    counts: np.ndarray
-    word_logs: np.ndarray  # of each common word's share and its weight as a context
-    pairs: np.ndarray
-    pair_logs: np.ndarray  # correction of each common pair
-
-    def share(self, count: Column) -> Column:
-        """Probability of a word with this count, whatever comes before."""
-        share = count * F.lit(self.scale)
-        for n in range(1, DISCOUNTED + 1):
-            share = F.when(count == n, F.lit(float(self.by_count[n]))).otherwise(share)
-        return share
+CHUNKS = "ids binary, learned binary, sizes binary, words binary, places binary, tokens long, trained long"
+REQUESTS = "kind int, bucket long, chunk long, keys binary, amounts binary"
+ANSWERS = "kind int, bucket long, chunk long, totals binary, own binary, tally array<long>"
+SCORES = "id long, tokens long, known long, base double, score double"
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -67,28 +51,29 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def codes(words: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's place among the common words, or else its marked hash; and whether it is common."""
-    at, known = find(words, sequence)
-    return np.where(known, at.astype(np.uint64), sequence | HASHED), known
-
+@dataclass
+class Model:
+    """The few figures that all tasks share: how much text there is, and how often n-grams are rare."""
 
-def pair_keys(code: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key of each token with the one before it, that one's code, and whether both are common.
+    total: int  # training tokens
+    small: dict[int, dict[int, int]]  # by length of n-gram: how many occur once, twice, ...
+    distinct: int
+    factors: dict[int, np.ndarray] = field(init=False)
 
-    Keys of common words hold both places, others are marked hashes.
-    """
-    before, both = np.roll(code, 1), known & np.roll(known, 1)
-    hashed = arrays.mixed(before * np.uint64(arrays.BASE) + code) | HASHED
-    return np.where(both, (before << np.uint64(32)) | code, hashed), before, both
+    def __post_init__(self) -> None:
+        self.factors = {length: np.append(discounts(n), 1.0) for length, n in self.small.items()}
+        words = self.small.get(1, {})
+        freed = sum((1 - self.factors[1][r]) * r * words.get(r, 0) for r in range(1, DISCOUNTED + 1)) if words else 0.0
+        self.unknown = freed or 1.0  # without discounts, one more token stands for unknown words
+        self.mass = max(self.total if freed else self.total + 1, 1)
 
+    def discounted(self, length: int, count: np.ndarray) -> np.ndarray:
+        factors = self.factors.get(length, np.ones(DISCOUNTED + 2))
+        return count * factors[np.minimum(count, DISCOUNTED + 1).astype(np.int64)]
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value stands in the sorted keys, and whether it does."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+    def share(self, count: np.ndarray) -> np.ndarray:
+        """Probability of a word with this count whatever comes before; at 0, of all unknown words together."""
+        return np.where(count > 0, self.discounted(1, count), self.unknown) / self.mass
 
 
 def tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -101,175 +86,220 @@ def tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield row, np.insert(arrays.word_hashes(lower, starts, ends), bounds[1:], END), np.diff(bounds) + 1
 
 
-def _counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-    key, n = np.unique(np.concatenate(keys), return_counts=True)
-    return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "n": n})
+def _packed(texts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    ids, learned, sizes, sequence = (np.concatenate(x) for x in zip(*texts))
+    words, places = np.unique(sequence, return_inverse=True)
+    columns = {"ids": ids, "learned": learned, "sizes": sizes.astype(np.int64), "words": words, "places": places.astype(np.int32)}
+    counts = {"tokens": [len(sequence)], "trained": [int(sizes[learned].sum())]}
+    return pa.RecordBatch.from_pydict({k: [v.tobytes()] for k, v in columns.items()} | counts)
+
+
+def _chunks(size: int) -> Callable:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, held = [], 0
+        for batch in batches:
+            ids, learned = arrays.numbers(batch.column("id")), arrays.numbers(batch.column("learned"))
+            for row, sequence, sizes in tokens(batch):
+                these = slice(row, row + len(sizes))
+                texts.append((ids[these], learned[these].astype(bool), sizes, sequence))
+                held += len(sequence)
+                if held >= size:
+                    yield _packed(texts)
+                    texts, held = [], 0
+        if texts:
+            yield _packed(texts)
 
+    return pack
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield _counted([t for _, t, _ in tokens(batch)])
 
+class Chunk:
+    """Texts of one chunk, their distinct n-grams in order of hash, and the answers that the chunk got.
 
-def _pairs(common: object) -> Callable:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``grams[n]`` has the distinct n-grams and each token's place among them, the token being the last of
+    the n. ``whole[n]`` tells which tokens have enough tokens before them in their text.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, row: int, order: int) -> None:
+        read = lambda name, kind: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
+        self.number = batch.column("chunk")[row].as_py()
+        self.ids, self.sizes, words, places = read("ids", np.int64), read("sizes", np.int64), read("words", np.uint64), read("places", np.int32)
+        self.text = np.repeat(np.arange(len(self.ids)), self.sizes)
+        self.learned = read("learned", bool)[self.text]
+        position = np.arange(len(places)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.grams, self.whole = {1: (words, places)}, {1: position >= 0}
+        key = sequence = words[places]
+        for n in range(2, order + 1):
+            key = arrays.mixed(np.roll(key, 1) * np.uint64(arrays.BASE) + sequence)
+            self.grams[n], self.whole[n] = np.unique(key, return_inverse=True), position >= n - 2
+        self.totals, self.own = {}, {}
+        if "answers" in batch.schema.names:
+            answers: dict[int, list] = {}
+            for a in sorted(batch.column("answers")[row].as_py(), key=lambda a: (a["kind"], a["bucket"])):
+                answers.setdefault(a["kind"], []).append((np.frombuffer(a["totals"]), np.frombuffer(a["own"], bool)))
+            for kind, parts in answers.items():
+                self.totals[kind] = np.concatenate([t.reshape(-1, len(own)) for t, own in parts], axis=1)
+                self.own[kind] = np.concatenate([own for _, own in parts])
+
+    def counts(self, n: int) -> np.ndarray:
+        """How often the n-gram ending at each token occurs in training."""
+        return self.totals[n][0][self.grams[n][1]]
+
+    def probabilities(self, model: Model, order: int) -> np.ndarray:
+        """Of each token after up to ``order - 1`` tokens before it; longer contexts fall back on shorter ones."""
+        found = model.share(self.counts(1))
+        for n in range(2, order + 1):
+            context, times = np.roll(self.grams[n - 1][1], 1), np.roll(self.counts(n - 1), 1)
+            used, lower = (x[context] for x in self.totals[-n])
+            known = self.whole[n] & (times > 0) & (used > 0)
+            times, used, count = np.where(known, times, 1.0), np.where(known, used, 1.0), self.counts(n)
+            scale = np.minimum(1 / times, times / (times + 1) / used)  # the rest is always left for other words
+            weight = (1 - used * scale) / np.maximum(1 - lower, 1e-300)
+            found = np.where(known, np.where(count > 0, model.discounted(n, count) * scale, weight * found), found)
+        return found
+
+    def asked(self, kind: int, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> pa.RecordBatch:
+        """A row for each bucket that some of the sorted keys fall in."""
+        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        spans = list(zip(first, np.append(first[1:], len(keys))))
+        return pa.RecordBatch.from_pydict(
+            {
+                "kind": pa.array([kind] * len(spans), pa.int32()),
+                "bucket": bucket[first].astype(np.int64),
+                "chunk": [self.number] * len(spans),
+                "keys": [keys[a:b].tobytes() for a, b in spans],
+                "amounts": [amounts[:, a:b].tobytes() for a, b in spans],
+            }
+        )
+
+
+def _own_counts(order: int, buckets: int) -> Callable:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sequence, _ in tokens(batch):
-                code, known = codes(common.value, sequence)
-                key, before, both = pair_keys(code, known)
-                key, first, n = np.unique(key, return_index=True, return_counts=True)
-                apart = lambda code: np.where(both[first], np.uint64(0), code[first]).view(np.int64)
-                yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "n": n, "first": apart(before), "second": apart(code)})
+            for row in range(batch.num_rows):
+                chunk = Chunk(batch, row, order)
+                for n, (keys, place) in chunk.grams.items():
+                    count = np.bincount(place, chunk.learned & chunk.whole[n], len(keys))
+                    yield chunk.asked(n, keys, count[None], buckets)
 
-    return count
+    return ask
 
 
-def _looked_up(rows: DataFrame, code: str, table: DataFrame) -> DataFrame:
-    """Inner join on a word's code; common words, which can be hot keys, are broadcast."""
-    common = rows.where(F.col(code) >= 0).join(F.broadcast(table.where(F.col(code) >= 0)), code)
-    return common.unionByName(rows.where(F.col(code) < 0).join(table.where(F.col(code) < 0), code))
+def _own_followers(n: int, model: Model, buckets: int) -> Callable:
+    """For each context of n - 1 tokens: discounted counts of its followers, and their probabilities after a shorter one."""
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk = Chunk(batch, row, n)
+                place = chunk.grams[n][1]
+                token = np.empty(len(chunk.own[n]), np.int64)
+                token[place] = np.arange(len(place))  # any of the places where an n-gram ends
+                token = token[chunk.own[n]]
+                contexts, context = chunk.grams[n - 1][0], np.roll(chunk.grams[n - 1][1], 1)[token]
+                each = model.discounted(n, chunk.counts(n)[token]), chunk.probabilities(model, n - 1)[token]
+                yield chunk.asked(-n, contexts, np.stack([np.bincount(context, x, len(contexts)) for x in each]), buckets)
 
-def _small_counts(table: DataFrame) -> dict[int, int]:
-    return {r[0]: r[1] for r in table.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+    return ask
 
 
-def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model's common part, and the table of all other words and pairs.
+def _added_up(group: pa.Table) -> pa.Table:
+    """Totals of one bucket for every chunk that asked, in the order in which it sent its keys.
 
-    The table has ``key``, ``n`` (a word's count, 0 for pairs) and ``log``: for words, of share and weight
-    against the share of unknown words; for pairs, of their probability against that of backing off.
+    ``own`` marks the keys that no chunk with a smaller number has an amount of, and ``tally`` counts
+    these by their total.
     """
-    spark = texts.sparkSession
-    words = written(texts.mapInArrow(_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    small = _small_counts(words)
-    factor = discounts(small)
-    freed = sum((1 - factor[r]) * r * small.get(r, 0) for r in range(1, DISCOUNTED + 1)) or 1.0
-    mass = total if freed != 1.0 else total + 1  # without discounts, one more token stands for unknown words
-    by_count = factor * np.arange(DISCOUNTED + 1) / max(mass, 1)
-    by_count[0] = freed / max(mass, 1)
-
-    is_common = F.col("n") >= F.lit(COMMON * total)
-    common = words.where(is_common).toArrow()
-    keys, counts = common.column("key").to_numpy().view(np.uint64), common.column("n").to_numpy()
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    model = Model(total, distinct, by_count, 1 / max(mass, 1), keys, counts, np.zeros(len(keys)), keys[:0], np.zeros(0))
-    places = spark.createDataFrame(pa.table({"code": np.arange(len(keys)), "count": counts}), "code long, count long")
-    rare = words.where(~is_common).select(F.col("key").bitwiseOR(F.lit(-(1 << 63))).alias("code"), F.col("n").alias("count"))
-    coded = places.unionByName(rare)
-
-    pairs = texts.mapInArrow(_pairs(spark.sparkContext.broadcast(keys)), "key long, n long, first long, second long")
-    pairs = pairs.groupBy("key").agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("second").alias("second"))
-    pairs = written(pairs, "pair-counts")
-    factor = discounts(_small_counts(pairs))
-    discounted = F.col("n").cast("double")
-    for n in range(1, DISCOUNTED + 1):
-        discounted = F.when(F.col("n") == n, F.lit(float(n * factor[n]))).otherwise(discounted)
-    packed, key = F.col("key") >= 0, F.col("key")
-    pairs = pairs.select(
-        "key",
-        "n",
-        discounted.alias("discounted"),
-        F.when(packed, F.shiftright(key, 32)).otherwise(F.col("first")).alias("first"),
-        F.when(packed, key.bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(F.col("second")).alias("second"),
+    group = group.sort_by("chunk")
+    keys = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
+    amounts = np.concatenate([np.frombuffer(x).reshape(-1, len(k)) for x, k in zip(group["amounts"].to_pylist(), keys)], axis=1)
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.stack([np.bincount(place, x, len(distinct))[place] for x in amounts])
+    given = np.flatnonzero(amounts[0] > 0)[::-1]
+    owner = np.full(len(distinct), -1)
+    owner[place[given]] = given
+    own = owner[place] == np.arange(len(place))
+    size = np.minimum(totals[0], DISCOUNTED + 2).astype(np.int64)
+    ends = np.cumsum([len(k) for k in keys])
+    spans = [slice(end - len(k), end) for end, k in zip(ends, keys)]
+    return pa.table(
+        {
+            "kind": group["kind"],
+            "bucket": group["bucket"],
+            "chunk": group["chunk"],
+            "totals": [totals[:, s].tobytes() for s in spans],
+            "own": [own[s].tobytes() for s in spans],
+            "tally": pa.array([np.bincount(size[s][own[s]], minlength=DISCOUNTED + 3) for s in spans], pa.list_(pa.int64())),
+        }
     )
-    pairs = _looked_up(pairs, "second", coded.select(F.col("code").alias("second"), model.share(F.col("count")).alias("share")))
-
-    contexts = pairs.groupBy("first").agg(F.sum("discounted").alias("used"), F.sum("share").alias("lower"))
-    contexts = _looked_up(contexts, "first", coded.withColumnRenamed("code", "first"))
-    most = F.col("count") / (F.col("count") + 1)  # the rest is always left for other words
-    contexts = contexts.withColumn("scale", F.least(1 / F.col("count"), most / F.col("used")))
-    weight = (1 - F.col("used") * F.col("scale")) / F.greatest(1 - F.col("lower"), F.lit(1e-300))
-    contexts = written(contexts.select("first", "scale", F.log10(weight).alias("weight")), "context-weights")
 
-    correction = F.log10(F.col("discounted") * F.col("scale")) - F.col("weight") - F.log10("share")
-    pairs = written(_looked_up(pairs, "first", contexts).select("key", "n", correction.alias("log")), "pair-values")
 
-    weights = contexts.where(F.col("first") >= 0).toArrow()
-    model.word_logs = np.log10(np.where(counts > DISCOUNTED, counts * model.scale, by_count[np.minimum(counts, DISCOUNTED)]))
-    model.word_logs[weights.column("first").to_numpy()] += weights.column("weight").to_numpy()
-    common = pairs.where(is_common).toArrow()
-    keys = common.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    model.pairs, model.pair_logs = keys[order], common.column("log").to_numpy()[order]
+def _answered(requests: DataFrame, label: str) -> DataFrame:
+    return written(requests.groupBy("kind", "bucket").applyInArrow(_added_up, ANSWERS), label)
 
-    log = F.log10(model.share(F.col("count"))) + F.coalesce("weight", F.lit(0.0)) - F.lit(float(np.log10(by_count[0])))
-    rare = rare.join(contexts.where(F.col("first") < 0), F.col("code") == F.col("first"), "left")
-    rare = rare.select(F.col("code").alias("key"), F.col("count").alias("n"), log.alias("log"))
-    return model, pairs.where(~is_common).select("key", F.lit(0).cast("long").alias("n"), "log").unionByName(rare)
 
+def _with_answers(chunks: DataFrame, answers: DataFrame) -> DataFrame:
+    each = F.collect_list(F.struct("kind", "bucket", "totals", "own")).alias("answers")
+    return chunks.join(answers.groupBy("chunk").agg(each), "chunk")
 
-def _scored(shared: object) -> Callable:
-    """A row for each text with what is known at once, and one for each rare word or pair in it."""
 
+def _scored(model: Model, order: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
-        unknown = np.log10(model.by_count[0])
+        usual = np.log10(model.total + model.distinct + 1.0)
         for batch in batches:
-            ids = arrays.numbers(batch.column("id"))
-            for row, sequence, sizes in tokens(batch):
-                text = np.repeat(np.arange(len(sizes)), sizes)
-                code, known = codes(model.words, sequence)
-                key = pair_keys(code, known)[0]
-                place, paired = find(model.pairs, key)
-                count, log = np.zeros(len(text)), np.full(len(text), unknown)
-                count[known] = model.counts[code[known].astype(np.int64)]
-                log[known] = model.word_logs[code[known].astype(np.int64)]
-                log[paired] += model.pair_logs[place[paired]]
-                each = lambda values: np.bincount(text, values, len(sizes))
-                own = ids[row : row + len(sizes)]
-
-                wanted = np.concatenate([code[~known], key[~paired]])
-                holder = np.concatenate([text[~known], text[~paired]])
-                order = np.lexsort((wanted, holder))
-                wanted, holder = wanted[order], holder[order]
-                new = np.ones(len(order), bool)
-                new[1:] = (wanted[1:] != wanted[:-1]) | (holder[1:] != holder[:-1])
-                start = np.flatnonzero(new)
-                n = np.diff(np.append(start, len(order)))
-                filled = lambda values: np.concatenate([values, np.zeros(len(n), values.dtype)])
+            for row in range(batch.num_rows):
+                chunk = Chunk(batch, row, order)
+                count = chunk.counts(1)
+                each = lambda values: np.bincount(chunk.text, values, len(chunk.ids))
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "key": np.concatenate([arrays.mixed(own.view(np.uint64)), wanted[start]]).view(np.int64),
-                        "id": np.concatenate([own, own[holder[start]]]),
-                        "times": np.concatenate([np.zeros(len(own), np.int64), n]),
-                        "tokens": filled(sizes),
-                        "known": filled(each(known).astype(np.int64)),
-                        "base": filled(each(np.log10(count + 1.0))),
-                        "log": filled(each(log)),
+                        "id": chunk.ids,
+                        "tokens": chunk.sizes,
+                        "known": each(count > 0).astype(np.int64),
+                        "base": each(np.log10(count + 1) - usual),
+                        "score": each(np.log10(chunk.probabilities(model, order))),
                     }
                 )
 
     return score
 
 
-def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 2) -> DataFrame:
     """Log10 probabilities of all texts under a model of those for which ``learned`` is true.
 
-    Words are runs of anything but ASCII white space, A-Z lower-cased; each text has an end token too.
-    Returns ``id``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
-    ``base_score`` (add-one word counts) and ``score``. Null texts are empty; rows without an id are
-    left out, and rows that share one are scored as one text.
+    The model has n-grams of up to ``order`` tokens. Words are runs of anything but ASCII white space,
+    A-Z lower-cased; each text has an end token too. Returns ``id``, ``n_tokens``, ``n_known`` (tokens
+    that occur in training), ``train_tokens``, ``base_score`` (add-one word counts) and ``score``. Null
+    texts are empty; rows without an id are left out, and the scores of rows that share one are added up.
     """
-    docs = docs.where(F.col(id_column).isNotNull())
-    text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    model, others = learn(docs.where(learned).select(text))
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), text)
-    schema = "key long, id long, times long, tokens long, known long, base double, log double"
-    rows = rows.mapInArrow(_scored(docs.sparkSession.sparkContext.broadcast(model)), schema)
-    others = others.select("key", "n", F.col("log").alias("gain"))
-    found = rows.join(others, "key", "left").where((F.col("tokens") > 0) | F.col("gain").isNotNull())
-    n, gain = F.coalesce("n", F.lit(0)), F.coalesce("gain", F.lit(0.0))
-    usual = float(np.log10(model.total + model.distinct + 1.0))
-    return found.groupBy("id").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.col("times") * F.log10(n + 1.0) - F.col("tokens") * usual).alias("base_score"),
-        F.sum(F.col("log") + F.col("times") * gain).alias("score"),
+    rows = docs.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("id"),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+        F.coalesce(learned, F.lit(False)).alias("learned"),
+    )
+    chunks = rows.mapInArrow(_chunks(CHUNK), CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+    chunks = written(chunks, "token-chunks")
+    size, total = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
+    buckets = size // BUCKET + 1
+
+    answers = _answered(chunks.mapInArrow(_own_counts(order, buckets), REQUESTS), "ngram-counts")
+    tallies = answers.groupBy("kind").agg(F.array(*[F.sum(F.col("tally")[k]) for k in range(DISCOUNTED + 3)])).collect()
+    small = {kind: dict(enumerate(tally)) for kind, tally in tallies}
+    model = Model(total, small, sum(small.get(1, {}).values()))
+    for n in range(2, order + 1):
+        followers = _with_answers(chunks, answers).mapInArrow(_own_followers(n, model, buckets), REQUESTS)
+        answers = answers.unionByName(_answered(followers, "context-sums"))
+
+    return (
+        _with_answers(chunks, answers)
+        .mapInArrow(_scored(model, order), SCORES)
+        .groupBy("id")
+        .agg(
+            F.sum("tokens").alias("n_tokens"),
+            F.sum("known").alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            F.sum("base").alias("base_score"),
+            F.sum("score").alias("score"),
+        )
     )
 
 
