@@ -3,7 +3,7 @@
 Counts of n-grams are discounted after Good and Turing; what the discounts free goes to the words that
 never follow a context, by back-off weights under which each context's probabilities sum to 1.
 
-Texts are kept in chunks of about a million tokens. A chunk sends each of its distinct n-grams once, with
+Texts are kept in chunks of about half a million tokens. A chunk sends each of its distinct n-grams once, with
 its own count, to the bucket that the n-gram's hash falls in. The bucket adds up what all chunks sent and
 answers each of them with the totals. However common an n-gram is, a bucket gets it once from a chunk, so
 there are no hot keys, and no task holds a vocabulary. Sums over the followers of a context, which its
@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from tillroll.llm import arrays
 from tillroll.llm.common import read_table, written
 
 #: Tokens in a chunk; a longer text is a chunk of its own.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 #: Tokens of all texts for each bucket.
 BUCKET = 1 << 21
 #: Counts up to this are discounted, higher ones are taken as they are.
@@ -51,6 +52,17 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed numbers; their first bytes stand together, then their second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
 @dataclass
 class Model:
     """The few figures that all tasks share: how much text there is, and how often n-grams are rare."""
@@ -91,7 +103,7 @@ def _packed(texts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     words, places = np.unique(sequence, return_inverse=True)
     columns = {"ids": ids, "learned": learned, "sizes": sizes.astype(np.int64), "words": words, "places": places.astype(np.int32)}
     counts = {"tokens": [len(sequence)], "trained": [int(sizes[learned].sum())]}
-    return pa.RecordBatch.from_pydict({k: [v.tobytes()] for k, v in columns.items()} | counts)
+    return pa.RecordBatch.from_pydict({k: [packed(v)] for k, v in columns.items()} | counts)
 
 
 def _chunks(size: int) -> Callable:
@@ -120,7 +132,7 @@ class Chunk:
     """
 
     def __init__(self, batch: pa.RecordBatch, row: int, order: int) -> None:
-        read = lambda name, kind: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
+        read = lambda name, kind: unpacked(batch.column(name)[row].as_buffer(), kind)
         self.number = batch.column("chunk")[row].as_py()
         self.ids, self.sizes, words, places = read("ids", np.int64), read("sizes", np.int64), read("words", np.uint64), read("places", np.int32)
         self.text = np.repeat(np.arange(len(self.ids)), self.sizes)
@@ -135,7 +147,7 @@ class Chunk:
         if "answers" in batch.schema.names:
             answers: dict[int, list] = {}
             for a in sorted(batch.column("answers")[row].as_py(), key=lambda a: (a["kind"], a["bucket"])):
-                answers.setdefault(a["kind"], []).append((np.frombuffer(a["totals"]), np.frombuffer(a["own"], bool)))
+                answers.setdefault(a["kind"], []).append((unpacked(a["totals"], np.float64), unpacked(a["own"], bool)))
             for kind, parts in answers.items():
                 self.totals[kind] = np.concatenate([t.reshape(-1, len(own)) for t, own in parts], axis=1)
                 self.own[kind] = np.concatenate([own for _, own in parts])
@@ -167,8 +179,8 @@ class Chunk:
                 "kind": pa.array([kind] * len(spans), pa.int32()),
                 "bucket": bucket[first].astype(np.int64),
                 "chunk": [self.number] * len(spans),
-                "keys": [keys[a:b].tobytes() for a, b in spans],
-                "amounts": [amounts[:, a:b].tobytes() for a, b in spans],
+                "keys": [packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans],
+                "amounts": [packed(amounts[:, a:b].astype(np.float64)) for a, b in spans],
             }
         )
 
@@ -210,8 +222,8 @@ def _added_up(group: pa.Table) -> pa.Table:
     these by their total.
     """
     group = group.sort_by("chunk")
-    keys = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
-    amounts = np.concatenate([np.frombuffer(x).reshape(-1, len(k)) for x, k in zip(group["amounts"].to_pylist(), keys)], axis=1)
+    keys = [np.cumsum(unpacked(k, np.uint64)) for k in group["keys"].to_pylist()]
+    amounts = np.concatenate([unpacked(x, np.float64).reshape(-1, len(k)) for x, k in zip(group["amounts"].to_pylist(), keys)], axis=1)
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.stack([np.bincount(place, x, len(distinct))[place] for x in amounts])
     given = np.flatnonzero(amounts[0] > 0)[::-1]
@@ -226,8 +238,8 @@ def _added_up(group: pa.Table) -> pa.Table:
             "kind": group["kind"],
             "bucket": group["bucket"],
             "chunk": group["chunk"],
-            "totals": [totals[:, s].tobytes() for s in spans],
-            "own": [own[s].tobytes() for s in spans],
+            "totals": [packed(totals[:, s]) for s in spans],
+            "own": [packed(own[s]) for s in spans],
             "tally": pa.array([np.bincount(size[s][own[s]], minlength=DISCOUNTED + 3) for s in spans], pa.list_(pa.int64())),
         }
     )
