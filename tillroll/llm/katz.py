@@ -198,7 +198,10 @@ def _own_counts(order: int, buckets: int) -> Callable:
 
 
 def _own_followers(n: int, model: Model, buckets: int) -> Callable:
-    """For each context of n - 1 tokens: discounted counts of its followers, and their probabilities after a shorter one."""
+    """For each context of n - 1 tokens: discounted counts of its followers, and their probabilities after a shorter one.
+
+    A third amount tells whether the chunk needs the second sum: only where an unknown n-gram backs off.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,7 +213,10 @@ def _own_followers(n: int, model: Model, buckets: int) -> Callable:
                 token = token[chunk.own[n]]
                 contexts, context = chunk.grams[n - 1][0], np.roll(chunk.grams[n - 1][1], 1)[token]
                 each = model.discounted(n, chunk.counts(n)[token]), chunk.probabilities(model, n - 1)[token]
-                yield chunk.asked(-n, contexts, np.stack([np.bincount(context, x, len(contexts)) for x in each]), buckets)
+                sums = [np.bincount(context, x, len(contexts)) for x in each]
+                needed = np.zeros(len(contexts))
+                needed[np.roll(chunk.grams[n - 1][1], 1)[chunk.whole[n] & (chunk.counts(n) == 0)]] = 1
+                yield chunk.asked(-n, contexts, np.stack([*sums, needed]), buckets)
 
     return ask
 
@@ -219,13 +225,15 @@ def _added_up(group: pa.Table) -> pa.Table:
     """Totals of one bucket for every chunk that asked, in the order in which it sent its keys.
 
     ``own`` marks the keys that no chunk with a smaller number has an amount of, and ``tally`` counts
-    these by their total.
+    these by their total. A second sum is 0 where a third amount says that it isn't needed.
     """
     group = group.sort_by("chunk")
     keys = [np.cumsum(unpacked(k, np.uint64)) for k in group["keys"].to_pylist()]
     amounts = np.concatenate([unpacked(x, np.float64).reshape(-1, len(k)) for x, k in zip(group["amounts"].to_pylist(), keys)], axis=1)
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.stack([np.bincount(place, x, len(distinct))[place] for x in amounts])
+    totals = np.stack([np.bincount(place, x, len(distinct))[place] for x in amounts[:2]])
+    if len(amounts) > 2:
+        totals[1] *= amounts[2]
     given = np.flatnonzero(amounts[0] > 0)[::-1]
     owner = np.full(len(distinct), -1)
     owner[place[given]] = given
