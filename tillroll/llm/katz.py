@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
-from tillroll.llm.common import read_table, written
+from tillroll.llm.common import read_table, shuffles_dropped, written
 
 #: Tokens in a chunk; a longer text is a chunk of its own.
 CHUNK = 1 << 19
@@ -297,17 +297,18 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
         F.coalesce(learned, F.lit(False)).alias("learned"),
     )
     chunks = rows.mapInArrow(_chunks(CHUNK), CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
-    chunks = written(chunks, "token-chunks")
-    size, total = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
-    buckets = size // BUCKET + 1
-
-    answers = _answered(chunks.mapInArrow(_own_counts(order, buckets), REQUESTS), "ngram-counts")
-    tallies = answers.groupBy("kind").agg(F.array(*[F.sum(F.col("tally")[k]) for k in range(DISCOUNTED + 3)])).collect()
-    small = {kind: dict(enumerate(tally)) for kind, tally in tallies}
-    model = Model(total, small, sum(small.get(1, {}).values()))
-    for n in range(2, order + 1):
-        followers = _with_answers(chunks, answers).mapInArrow(_own_followers(n, model, buckets), REQUESTS)
-        answers = answers.unionByName(_answered(followers, "context-sums"))
+    with shuffles_dropped(docs.sparkSession):
+        chunks = written(chunks, "token-chunks")
+        size, total = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
+        buckets = size // BUCKET + 1
+
+        answers = _answered(chunks.mapInArrow(_own_counts(order, buckets), REQUESTS), "ngram-counts")
+        tallies = answers.groupBy("kind").agg(F.array(*[F.sum(F.col("tally")[k]) for k in range(DISCOUNTED + 3)])).collect()
+        small = {kind: dict(enumerate(tally)) for kind, tally in tallies}
+        model = Model(total, small, sum(small.get(1, {}).values()))
+        for n in range(2, order + 1):
+            followers = _with_answers(chunks, answers).mapInArrow(_own_followers(n, model, buckets), REQUESTS)
+            answers = answers.unionByName(_answered(followers, "context-sums"))
 
     return (
         _with_answers(chunks, answers)
