@@ -63,6 +63,16 @@ def unpacked(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
+def stepped(keys: np.ndarray) -> bytes:
+    """Hashes, mostly in order, kept as the steps between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def amount_type(kind: int) -> type:
+    """Counts of n-grams are whole numbers, which take less room; sums over followers, of negative kinds, aren't."""
+    return np.uint64 if kind > 0 else np.float64
+
+
 @dataclass
 class Model:
     """The few figures that all tasks share: how much text there is, and how often n-grams are rare."""
@@ -100,10 +110,13 @@ def tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 def _packed(texts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     ids, learned, sizes, sequence = (np.concatenate(x) for x in zip(*texts))
-    words, places = np.unique(sequence, return_inverse=True)
-    columns = {"ids": ids, "learned": learned, "sizes": sizes.astype(np.int64), "words": words, "places": places.astype(np.int32)}
-    counts = {"tokens": [len(sequence)], "trained": [int(sizes[learned].sum())]}
-    return pa.RecordBatch.from_pydict({k: [packed(v)] for k, v in columns.items()} | counts)
+    words, places, times = np.unique(sequence, return_inverse=True, return_counts=True)
+    order = np.lexsort((words, -np.log2(times).astype(np.int64)))  # small numbers for frequent words compress better
+    words, places = words[order], np.argsort(order)[places]
+    columns = {"ids": ids, "learned": learned, "sizes": sizes.astype(np.int64), "places": places.astype(np.int32)}
+    others = {"words": [stepped(words)], "tokens": [len(sequence)], "trained": [int(sizes[learned].sum())]}
+    columns = {k: [packed(v)] for k, v in columns.items()} | others
+    return pa.RecordBatch.from_pydict({k: columns[k] for k in ("ids", "learned", "sizes", "words", "places", "tokens", "trained")})
 
 
 def _chunks(size: int) -> Callable:
@@ -134,7 +147,10 @@ class Chunk:
     def __init__(self, batch: pa.RecordBatch, row: int, order: int) -> None:
         read = lambda name, kind: unpacked(batch.column(name)[row].as_buffer(), kind)
         self.number = batch.column("chunk")[row].as_py()
-        self.ids, self.sizes, words, places = read("ids", np.int64), read("sizes", np.int64), read("words", np.uint64), read("places", np.int32)
+        self.ids, self.sizes = read("ids", np.int64), read("sizes", np.int64)
+        words = np.cumsum(read("words", np.uint64))
+        by_hash = np.argsort(words)
+        words, places = words[by_hash], np.argsort(by_hash)[read("places", np.int32)]
         self.text = np.repeat(np.arange(len(self.ids)), self.sizes)
         self.learned = read("learned", bool)[self.text]
         position = np.arange(len(places)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
@@ -147,9 +163,9 @@ class Chunk:
         if "answers" in batch.schema.names:
             answers: dict[int, list] = {}
             for a in sorted(batch.column("answers")[row].as_py(), key=lambda a: (a["kind"], a["bucket"])):
-                answers.setdefault(a["kind"], []).append((unpacked(a["totals"], np.float64), unpacked(a["own"], bool)))
+                answers.setdefault(a["kind"], []).append((unpacked(a["totals"], amount_type(a["kind"])), unpacked(a["own"], bool)))
             for kind, parts in answers.items():
-                self.totals[kind] = np.concatenate([t.reshape(-1, len(own)) for t, own in parts], axis=1)
+                self.totals[kind] = np.concatenate([t.reshape(-1, len(own)) for t, own in parts], axis=1).astype(np.float64)
                 self.own[kind] = np.concatenate([own for _, own in parts])
 
     def counts(self, n: int) -> np.ndarray:
@@ -179,8 +195,8 @@ class Chunk:
                 "kind": pa.array([kind] * len(spans), pa.int32()),
                 "bucket": bucket[first].astype(np.int64),
                 "chunk": [self.number] * len(spans),
-                "keys": [packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans],
-                "amounts": [packed(amounts[:, a:b].astype(np.float64)) for a, b in spans],
+                "keys": [stepped(keys[a:b]) for a, b in spans],
+                "amounts": [packed(amounts[:, a:b].astype(amount_type(kind))) for a, b in spans],
             }
         )
 
@@ -225,15 +241,17 @@ def _added_up(group: pa.Table) -> pa.Table:
     """Totals of one bucket for every chunk that asked, in the order in which it sent its keys.
 
     ``own`` marks the keys that no chunk with a smaller number has an amount of, and ``tally`` counts
-    these by their total. A second sum is 0 where a third amount says that it isn't needed.
+    these by their total. A second sum is 0 where a third amount says that it isn't needed; it is less
+    than 1 and goes without its last 16 bits, an error of 1e-11 at most.
     """
     group = group.sort_by("chunk")
+    number = amount_type(group["kind"][0].as_py())
     keys = [np.cumsum(unpacked(k, np.uint64)) for k in group["keys"].to_pylist()]
-    amounts = np.concatenate([unpacked(x, np.float64).reshape(-1, len(k)) for x, k in zip(group["amounts"].to_pylist(), keys)], axis=1)
+    amounts = np.concatenate([unpacked(x, number).reshape(-1, len(k)) for x, k in zip(group["amounts"].to_pylist(), keys)], axis=1)
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.stack([np.bincount(place, x, len(distinct))[place] for x in amounts[:2]])
     if len(amounts) > 2:
-        totals[1] *= amounts[2]
+        totals[1] = ((totals[1] * amounts[2]).view(np.uint64) >> np.uint64(16) << np.uint64(16)).view(np.float64)
     given = np.flatnonzero(amounts[0] > 0)[::-1]
     owner = np.full(len(distinct), -1)
     owner[place[given]] = given
@@ -246,7 +264,7 @@ def _added_up(group: pa.Table) -> pa.Table:
             "kind": group["kind"],
             "bucket": group["bucket"],
             "chunk": group["chunk"],
-            "totals": [packed(totals[:, s]) for s in spans],
+            "totals": [packed(totals[:, s].astype(number)) for s in spans],
             "own": [packed(own[s]) for s in spans],
             "tally": pa.array([np.bincount(size[s][own[s]], minlength=DISCOUNTED + 3) for s in spans], pa.list_(pa.int64())),
         }
