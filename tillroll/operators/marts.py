@@ -82,15 +82,18 @@ def mart_reconciliation(clean: DataFrame, marts: dict[str, DataFrame] | None = N
     ``marts`` maps mart names to the mart DataFrames to check; by default the four marts
     are computed from ``clean``. Matches is true when both totals agree to the cent.
     """
+    lines = clean
     if marts is None:
+        # One scan of the lines gives the total and both small marts.
+        lines = clean.groupBy("Country", "Year", "Month").agg(F.sum("TotalAmount").alias("TotalAmount"))
         marts = {
-            "sales_per_country": sales_per_country(clean, ordered=False),
-            "monthly_sales": monthly_sales(clean, ordered=False),
+            "sales_per_country": sales_per_country(lines, ordered=False),
+            "monthly_sales": monthly_sales(lines, ordered=False),
             "customer_metrics": customer_metrics(clean),
             "product_performance": product_performance(clean, ordered=False),
         }
     money = "decimal(38,2)"
-    totals = clean.agg(
+    totals = lines.agg(
         F.lit(None).cast("string").alias("Mart"),
         F.lit(None).cast(money).alias("MartRevenue"),
         F.sum("TotalAmount").cast(money).alias("CleanRevenue"),

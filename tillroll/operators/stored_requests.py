@@ -20,7 +20,7 @@ Plan, built to stay cheap however many lines there are:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import is_utc_midnight, utc_date
@@ -146,11 +146,16 @@ def request_spans(requests: DataFrame, first_day, last_day) -> DataFrame:
     return any_country.unionByName(by_country)
 
 
-def passing_spans(clean: DataFrame, requests: DataFrame, *extra: str) -> DataFrame:
+def _cell_sums() -> list[Column]:
+    return [F.sum(c).alias(c) for c in ("Lines", "Units", "Amount")]
+
+
+def passing_spans(clean: DataFrame, requests: DataFrame, *extra: str, by_country: bool = True) -> DataFrame:
     """Day and month cells joined to every request span they fall in, tagged with request_id.
 
     Rows carry Lines, Units, Amount and the FirstDay and LastDay of sales in the cell.
-    Both grains of cells are staged together once in the shared checkpoint folder.
+    Where the answer isn't split by country, requests for any country join cells that
+    are already summed over all countries, and the rows have no Country. Both grains of cells are staged together once in the shared checkpoint folder.
     """
     checkpoint_dir(clean.sparkSession)
     day_cells = _cells(clean, *extra)
@@ -159,9 +164,7 @@ def passing_spans(clean: DataFrame, requests: DataFrame, *extra: str) -> DataFra
         "Lines", "Units", "Amount", F.col("Day").alias("FirstDay"), F.col("Day").alias("LastDay"),
     )
     by_month = day_cells.groupBy("Country", F.trunc("Day", "month").alias("Key"), *extra).agg(
-        F.sum("Lines").alias("Lines"),
-        F.sum("Units").alias("Units"),
-        F.sum("Amount").alias("Amount"),
+        *_cell_sums(),
         F.min("Day").alias("FirstDay"),
         F.max("Day").alias("LastDay"),
     ).select(
@@ -172,13 +175,18 @@ def passing_spans(clean: DataFrame, requests: DataFrame, *extra: str) -> DataFra
     span = cells.agg(F.min("FirstDay").alias("lo"), F.max("LastDay").alias("hi")).first()
     spans = request_spans(requests, span["lo"], span["hi"])
     listed = spans.filter(~F.col("AnyCountry")).join(cells, on=["Country", "Grain", "Key"], how="inner")
+    if not by_country:
+        listed = listed.drop("Country")
+        cells = cells.groupBy("Grain", "Key", "AtMidnight", *extra).agg(
+            *_cell_sums(), F.min("FirstDay").alias("FirstDay"), F.max("LastDay").alias("LastDay")
+        )
     unlisted = spans.filter(F.col("AnyCountry")).drop("Country").join(cells, on=["Grain", "Key"], how="inner")
     return listed.unionByName(unlisted).filter(~F.col("EndDay") | F.col("AtMidnight"))
 
 
 def request_summary(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: filtered line count, units, revenue and first and last sales day."""
-    per_request = passing_spans(clean, requests).groupBy("request_id").agg(
+    per_request = passing_spans(clean, requests, by_country=False).groupBy("request_id").agg(
         F.sum("Lines").alias("FilteredLines"),
         F.sum("Units").alias("TotalQuantity"),
         F.sum("Amount").alias("Revenue"),
