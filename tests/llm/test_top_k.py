@@ -36,3 +36,18 @@ def test_odd_vectors_take_no_part(spark):
     assert [tuple(r) for r in top_k.exact_top_k(vectors, vectors, 20).collect()] in ([(0, 1, 5, 186), (5, 1, 0, 186)], [(5, 1, 0, 186), (0, 1, 5, 186)])
     none = vectors.where("id < 0")
     assert top_k.exact_top_k(none, vectors, 3).count() == top_k.exact_top_k(vectors, none, 3).count() == 0
+
+
+def test_blocks_do_not_pass_through_the_driver(spark):
+    table = spark.createDataFrame([(n, [n, 1]) for n in range(40)], "id long, vector array<long>")
+    plan = top_k.exact_top_k(table, table, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
+def test_many_equal_scores_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(top_k, "CANDIDATE_BLOCK", 16)
+    rows = [(n * 37 % 200, [2, 1] if n % 10 else [n, 3]) for n in range(200)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    result = top_k.exact_top_k(table.where("id % 4 = 0"), table, 30).collect()
+    assert sorted(map(tuple, result)) == brute_force([r for r in rows if r[0] % 4 == 0], rows, 30)
