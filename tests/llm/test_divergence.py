@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from tillroll.llm import divergence
 from tillroll.llm.divergence import divergence_report
 
@@ -80,3 +84,16 @@ def test_very_long_text_and_empty_table(spark):
     assert divergence.divergence(spark.createDataFrame([], schema)).count() == 0
     rows = [("long text " * 200_000, "en", "a"), ("long", "en", "b"), ("long text", "en", "b"), ("text", "en", "b")]
     assert collected(divergence.divergence(spark.createDataFrame(rows, schema))) == audited(rows)
+
+
+def test_memory_of_a_task_does_not_follow_its_batch():
+    codes = np.random.default_rng(3).integers(97, 123, (3_000_000, 8), dtype=np.uint8)  # made-up words of seven letters
+    codes[:, 7] = 32
+    texts = [t.tobytes().decode() for t in codes.reshape(10_000, -1)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts), "source": ["a", "b"] * (len(texts) // 2)})
+    tracemalloc.start()
+    counted = sum(sum(found.column("n").to_pylist()) for found in divergence._vectors(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 3_000_000
+    assert peak < 300 << 20

@@ -26,6 +26,8 @@ from tillroll.llm.common import read_table, written
 #: What words are made of: letters, A-Z lower-cased, and all characters beyond ASCII; other bytes are spaces.
 LETTERS = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)], np.uint8)
 SCALE = 1_000_000_000
+#: Bytes of text whose vectors a task sums at once, and rows it hands on at once; both bound its memory.
+SUMMED_BYTES, OUTPUT_ROWS = 16 << 20, 1 << 16
 
 
 def summed(words: np.ndarray, owner: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -42,36 +44,46 @@ def summed(words: np.ndarray, owner: np.ndarray, *values: np.ndarray) -> tuple[n
     return order[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values)
 
 
+def _summed_texts(data: np.ndarray, offsets: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+    """Groups, words, their counts and the numbers of texts that hold them, for some adjoining texts."""
+    data, parts = LETTERS[data], []
+    for row, stop in arrays.blocks(offsets):
+        starts, ends, bounds = arrays.words(data, offsets[row : stop + 1])
+        words, document = arrays.word_hashes(data, starts, ends), np.repeat(np.arange(stop - row), np.diff(bounds))
+        at, n = summed(words, document, np.ones(len(words), np.int64))
+        small = (group[row + document[at]], starts[at], (ends - starts)[at], n)
+        parts.append((words[at], *(v.astype(np.int32) for v in small)))
+    words, groups, starts, lengths, n = (np.concatenate(p) for p in zip(*parts))
+    del parts
+    at, n, documents = summed(words, groups, n, np.ones(len(n), np.int32))
+    groups, starts, lengths = groups[at], starts[at], lengths[at]
+    del words, at
+    for first in range(0, len(n), OUTPUT_ROWS):
+        rows = slice(first, first + OUTPUT_ROWS)
+        offsets = np.append(0, np.cumsum(lengths[rows], dtype=np.int64))
+        letters = data[np.arange(offsets[-1]) + np.repeat(starts[rows] - offsets[:-1], lengths[rows])]
+        items = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        yield groups[rows], items.cast(pa.string()), n[rows].astype(np.int64), documents[rows].astype(np.int64)
+
+
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents' sparse vectors, summed for each source: ``n`` of each word, and ``documents`` that hold it."""
     for batch in batches:
         data, offsets = arrays.binary(batch.column("text"))
         lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
         group = arrays.numbers(lang.indices).astype(np.int64) * len(source.dictionary) + arrays.numbers(source.indices)
-        data, parts = LETTERS[data], []
-        for row, stop in arrays.blocks(offsets):
-            starts, ends, bounds = arrays.words(data, offsets[row : stop + 1])
-            words, document = arrays.word_hashes(data, starts, ends), np.repeat(np.arange(stop - row), np.diff(bounds))
-            at, n = summed(words, document, np.ones(len(words), np.int64))
-            parts.append((words[at], group[row + document[at]], starts[at], ends[at], n))
-        if not parts:
-            continue
-        words, groups, starts, ends, n = (np.concatenate(p) for p in zip(*parts))
-        at, n, documents = summed(words, groups, n, np.ones(len(n), np.int64))
-        starts, lengths = starts[at], (ends - starts)[at]
-        offsets = np.append(0, np.cumsum(lengths))
-        letters = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
-        items = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-        place = groups[at]
-        yield pa.RecordBatch.from_pydict(
-            {
-                "lang": lang.dictionary.take(pa.array(place // len(source.dictionary))),
-                "source": source.dictionary.take(pa.array(place % len(source.dictionary))),
-                "item": items.cast(pa.string()),
-                "n": n,
-                "documents": documents,
-            }
-        )
+        for row, stop in arrays.blocks(offsets, SUMMED_BYTES):
+            begin, end = offsets[row], offsets[stop]
+            for place, items, n, documents in _summed_texts(data[begin:end], offsets[row : stop + 1] - begin, group[row:stop]):
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "lang": lang.dictionary.take(pa.array(place // len(source.dictionary))),
+                        "source": source.dictionary.take(pa.array(place % len(source.dictionary))),
+                        "item": items,
+                        "n": n,
+                        "documents": documents,
+                    }
+                )
 
 
 def share(n: Column, total: Column, kept: Column) -> Column:
